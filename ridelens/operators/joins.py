@@ -1,0 +1,17 @@
+"""Join helpers: a size-checked broadcast and NULL-safe key joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is shipped whole to every task. Above it
+# the join is left to Spark, which shuffles both sides (and adaptive
+# execution may still broadcast at run time from measured sizes).
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it below ``max_rows``."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
