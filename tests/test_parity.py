@@ -4,6 +4,8 @@ import pytest
 
 from ridelens.plans import booking_reports as br
 from ridelens.plans import cleaning_jobs as cj
+from ridelens.plans import cluster_jobs as kj
+from ridelens.plans import geo_jobs as gj
 from tests.conftest import SF, assert_same_rows
 
 CASES = [
@@ -45,3 +47,43 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, duck, job, sql):
     assert_same_rows(job(spark, SF), duck, sql)
+
+GEO_CASES = [
+    (gj.current_gazetteer, gj.CURRENT_GAZETTEER_SQL),
+    (gj.distinct_locations, gj.DISTINCT_LOCATIONS_SQL),
+    (gj.uncached_locations, gj.UNCACHED_LOCATIONS_SQL),
+    (gj.resolve_locations, gj.RESOLVE_LOCATIONS_SQL),
+    (gj.extend_gazetteer, gj.EXTEND_GAZETTEER_SQL),
+    (gj.geocode_bookings, gj.GEOCODE_BOOKINGS_SQL),
+    (gj.geocode_coverage, gj.GEOCODE_COVERAGE_SQL),
+    (gj.merge_cached_coords, gj.MERGE_CACHED_COORDS_SQL),
+    (gj.distance_drift_summary, gj.DISTANCE_DRIFT_SUMMARY_SQL),
+    (gj.top_zone_bookings, gj.TOP_ZONE_BOOKINGS_SQL),
+    (gj.assign_hex_cells, gj.ASSIGN_HEX_CELLS_SQL),
+    (gj.hex_stats, gj.HEX_STATS_SQL),
+    (gj.dense_cells, gj.DENSE_CELLS_SQL),
+    (gj.hex_geometry, gj.HEX_GEOMETRY_SQL),
+    (gj.hex_color_scale, gj.HEX_COLOR_SCALE_SQL),
+    (gj.top_hex_cells, gj.TOP_HEX_CELLS_SQL),
+    (gj.od_flows, gj.OD_FLOWS_SQL),
+    (gj.od_flow_weights, gj.OD_FLOW_WEIGHTS_SQL),
+    (gj.hourly_zone_demand, gj.HOURLY_ZONE_DEMAND_SQL),
+    (gj.zone_demand, gj.ZONE_DEMAND_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", GEO_CASES, ids=[c[0].__name__ for c in GEO_CASES])
+def test_geo_job_matches_reference_sql(spark, duck, job, sql):
+    assert_same_rows(job(spark, SF), duck, sql)
+
+CLUSTER_CASES = [
+    (kj.dbscan_hotspots, kj.DBSCAN_HOTSPOTS_SQL),
+    (kj.cluster_summary, kj.CLUSTER_SUMMARY_SQL),
+    (kj.cluster_stats, kj.CLUSTER_STATS_SQL),
+    (kj.top_clusters, kj.TOP_CLUSTERS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CLUSTER_CASES, ids=[c[0].__name__ for c in CLUSTER_CASES])
+def test_cluster_job_matches_reference_sql(spark, duck, job, sql):
+    assert_same_rows(job(spark, SF), duck, sql)
