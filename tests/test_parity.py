@@ -6,6 +6,7 @@ from ridelens.plans import booking_reports as br
 from ridelens.plans import cleaning_jobs as cj
 from ridelens.plans import cluster_jobs as kj
 from ridelens.plans import geo_jobs as gj
+from ridelens.plans import model_jobs as mj
 from tests.conftest import SF, assert_same_rows
 
 CASES = [
@@ -87,3 +88,26 @@ CLUSTER_CASES = [
 @pytest.mark.parametrize("job,sql", CLUSTER_CASES, ids=[c[0].__name__ for c in CLUSTER_CASES])
 def test_cluster_job_matches_reference_sql(spark, duck, job, sql):
     assert_same_rows(job(spark, SF), duck, sql)
+
+MODEL_CASES = [
+    (mj.fare_distance_histograms, mj.FARE_DISTANCE_HISTOGRAMS_SQL),
+    (mj.fare_box_stats, mj.FARE_BOX_STATS_SQL),
+    (mj.rating_correlation, mj.RATING_CORRELATION_SQL),
+    (mj.rating_density, mj.RATING_DENSITY_SQL),
+    (mj.standardize_features, mj.STANDARDIZE_FEATURES_SQL),
+    (mj.flag_anomalies, mj.FLAG_ANOMALIES_SQL),
+    (mj.attach_scores, mj.ATTACH_SCORES_SQL),
+    (mj.anomaly_summary, mj.ANOMALY_SUMMARY_SQL),
+    (mj.anomalous_bookings, mj.ANOMALOUS_BOOKINGS_SQL),
+    (mj.anomaly_histograms, mj.ANOMALY_HISTOGRAMS_SQL),
+    (mj.zone_daily_series, mj.ZONE_DAILY_SERIES_SQL),
+    (mj.eligible_series, mj.ELIGIBLE_SERIES_SQL),
+    (mj.forecast_frame, mj.FORECAST_FRAME_SQL),
+    (mj.latest_forecast, mj.LATEST_FORECAST_SQL),
+    (mj.forecast_vs_actual, mj.FORECAST_VS_ACTUAL_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MODEL_CASES, ids=[c[0].__name__ for c in MODEL_CASES])
+def test_model_job_matches_reference_sql(spark, duck, job, sql):
+    assert_same_rows(job(spark, SF), duck, sql)
