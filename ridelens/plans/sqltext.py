@@ -50,9 +50,9 @@ def cancelled(col: str = "status") -> str:
     return f"coalesce(contains(lower({col}), 'cancel'), false)"
 
 
-def _clean_select(src: str) -> str:
+def _clean_select(src: str, extra: str = "") -> str:
     return f"""
-    SELECT row_order,
+    SELECT row_order,{extra}
            {clean_id('booking_id')} AS booking_id,
            {clean_id('customer_id')} AS customer_id,
            {date('booking_date')} AS booking_date,
@@ -92,14 +92,21 @@ _FEATURES = """
              AS flag_driver_reason_no_cancel
     FROM typed_first"""
 
-# Clean bookings: every line typed, then the first line per cleaned ID.
-CLEAN_BOOKINGS_CTE = f"""
-typed_lines AS ({_clean_select('ride_bookings')}),
+
+def clean_bookings_cte(order: str = "row_order", extra: str = "") -> str:
+    """CTEs ending in ``clean_bookings``: every line typed, then the first
+    line per cleaned ID in ``order``. ``extra`` adds raw columns."""
+    return f"""
+typed_lines AS ({_clean_select('ride_bookings', extra)}),
 typed_first AS (
     SELECT * FROM typed_lines
-    QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY row_order) = 1),
+    QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY {order}) = 1),
 clean_bookings AS ({_FEATURES})"""
 
+
+# Clean bookings: every line typed, then the first line per cleaned ID.
+CLEAN_BOOKINGS_CTE = clean_bookings_cte()
+
 # Current cache entry per place name: the line with the largest cached_seq.
 CURRENT_GAZETTEER_CTE = """
 current_gazetteer AS (

@@ -7,6 +7,7 @@ from ridelens.plans import cleaning_jobs as cj
 from ridelens.plans import cluster_jobs as kj
 from ridelens.plans import geo_jobs as gj
 from ridelens.plans import model_jobs as mj
+from ridelens.plans import stream_jobs as sj
 from tests.conftest import SF, assert_same_rows
 
 CASES = [
@@ -111,3 +112,14 @@ MODEL_CASES = [
 @pytest.mark.parametrize("job,sql", MODEL_CASES, ids=[c[0].__name__ for c in MODEL_CASES])
 def test_model_job_matches_reference_sql(spark, duck, job, sql):
     assert_same_rows(job(spark, SF), duck, sql)
+
+STREAM_CASES = [
+    (sj.live_hourly_zone_demand, sj.LIVE_HOURLY_ZONE_DEMAND_SQL),
+    (sj.incremental_booking_merge, sj.INCREMENTAL_BOOKING_MERGE_SQL),
+    (sj.fare_outlier_alerts, sj.FARE_OUTLIER_ALERTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
+def test_stream_job_matches_reference_sql(spark, duck, job, sql):
+    assert_same_rows(job(spark, SF), duck, sql)
