@@ -40,7 +40,13 @@ def _read_or_none(spark: SparkSession, path: str):
 
 
 def _overwrite_partitions(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the date partitions present in ``df``.
+
+    Rows are range-partitioned on (day, booking id) first, so each task
+    writes a contiguous run of days (a few files per day instead of one per
+    task and day) while a busy day still spreads over several tasks."""
+    (df.repartitionByRange("booking_day", "booking_id")
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("booking_day").parquet(path))
 
 
