@@ -121,6 +121,11 @@ def hex_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return geo.hex_features(dense, geo.hex_geometry(dense), geo.hex_color_scale(dense))
 
 
+def hex_map_layers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One GeoJSON FeatureCollection per map (demand, cancellation) of dense cells."""
+    return geo.feature_collections(hex_features(spark, base_dir))
+
+
 def top_hex_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     stats = _hex_stats(spark, base_dir)
     return geo.top_hex_cells(stats, geo.hex_geometry(stats))

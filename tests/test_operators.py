@@ -197,6 +197,17 @@ def test_hex_features_are_valid_geojson(spark):
     assert f["properties"]["avg_fare"] == 10.0 and len(f["geometry"]["coordinates"][0]) == 7
 
 
+def test_feature_collections_hold_one_feature_per_dense_cell(spark):
+    pts = [(28.6, 77.1)] * 6 + [(28.62, 77.12)] * 5 + [(28.7, 77.2)] * 2
+    df = _located_rows(spark, pts).withColumn("status", F.lit("Completed")).withColumn("fare", F.lit(10.5))
+    dense = geo.dense_cells(geo.hex_stats(geo.assign_hex_cells(df)))
+    feats = geo.hex_features(dense, geo.hex_geometry(dense), geo.hex_color_scale(dense))
+    maps = {r.measure: json.loads(r.value) for r in geo.feature_collections(feats).collect()}
+    assert len(maps) == 2
+    for fc in maps.values():
+        assert fc["type"] == "FeatureCollection" and len(fc["features"]) == 2
+
+
 def brute_dbscan(pts, eps, min_samples):
     """Row-level DBSCAN by definition, for comparison."""
     n = len(pts)
