@@ -2,27 +2,30 @@
 
 A line counts when its cleaned booking ID, date, time and pickup zone are
 known, it is the first line of its ID by (ingest_ts, row_order), and it
-arrived at most two hours after the booking time. The first-line rule needs
-state per booking ID; it is kept with ``applyInPandasWithState`` keyed by
-the ID, which also makes the result independent of how lines are split
-into micro-batches: when a line with an earlier (ingest_ts, row_order)
-turns up later, the job retracts the previous line's contribution and adds
-the new one. Each micro-batch writes its signed contributions to its own
-folder; the result is their sum per (zone, hour window).
+arrived at most two hours after the booking time.
+
+The first-line rule needs memory per booking ID across micro-batches. Each
+batch first reduces its own lines to the best line per ID in the JVM
+(``min_by`` with partial aggregation), then looks up the IDs' earlier
+winners in a winners log written one folder per batch, reading only the
+batch's IDs (a size-checked broadcast semi-join). Where the batch's line
+comes first, the batch retracts the earlier winner's contribution and adds
+its own, and logs the new winner. A replayed batch reads only the log of
+earlier batches and overwrites its own folders, so every batch is applied
+exactly once and the result does not depend on how lines were split into
+batches. The result is the sum of the signed contributions per (zone, hour
+window).
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ridelens.functions.outcomes import is_cancelled, is_completed
 from ridelens.operators.cleaning import parse_fields, with_clean_ids
-from ridelens.streaming.common import batch_writer, booking_ts, read_arrivals, read_batches, run_available
+from ridelens.operators.joins import broadcast_if_small
+from ridelens.streaming.common import booking_ts, read_arrivals, read_batches, run_available
 
 LATENESS_SECONDS = 2 * 3600
 
@@ -32,10 +35,9 @@ def _epoch():
 
 DELTA_SCHEMA = ("pickup_zone string, window_day date, window_hour int, bookings long, completed long, "
                 "cancelled long")
-STATE_SCHEMA = ("ts long, ord long, counted boolean, pickup_zone string, window_day date, window_hour int, "
-                "completed long, cancelled long")
 LINE_SCHEMA = ("booking_id string, ts long, ord long, qualifies boolean, pickup_zone string, window_day date, "
                "window_hour int, completed long, cancelled long")
+LINE_COLUMNS = [c.split()[0] for c in LINE_SCHEMA.split(", ")]
 
 
 def demand_lines(raw: DataFrame, max_late_seconds: int = LATENESS_SECONDS) -> DataFrame:
@@ -57,34 +59,54 @@ def demand_lines(raw: DataFrame, max_late_seconds: int = LATENESS_SECONDS) -> Da
         is_cancelled(F.col("status")).cast("long").alias("cancelled"))
 
 
-def _first_line(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(frames)).sort_values(["ts", "ord"])
-    best = pdf.iloc[0]
-    out = []
-    if state.exists:
-        ts, ord_, counted, zone, day, hour, comp, canc = state.get
-        if (ts, ord_) <= (int(best["ts"]), int(best["ord"])):
-            return
-        if counted:
-            out.append((zone, day, hour, -1, -comp, -canc))
-    if bool(best["qualifies"]):
-        out.append((best["pickup_zone"], best["window_day"], int(best["window_hour"]), 1,
-                    int(best["completed"]), int(best["cancelled"])))
-    state.update((int(best["ts"]), int(best["ord"]), bool(best["qualifies"]), best["pickup_zone"],
-                  best["window_day"], None if pd.isna(best["window_hour"]) else int(best["window_hour"]),
-                  int(best["completed"]), int(best["cancelled"])))
-    if out:
-        yield pd.DataFrame(out, columns=["pickup_zone", "window_day", "window_hour", "bookings", "completed",
-                                         "cancelled"])
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The line with the smallest (ts, ord) per booking ID."""
+    best = lines.groupBy("booking_id").agg(
+        F.min_by(F.struct(*LINE_COLUMNS), F.struct("ts", "ord")).alias("_b"))
+    return best.select("_b.*")
+
+
+def _contributions(lines: DataFrame, sign: int) -> DataFrame:
+    return lines.where("qualifies").select(
+        "pickup_zone", "window_day", "window_hour", F.lit(sign).cast("long").alias("bookings"),
+        (F.col("completed") * sign).alias("completed"), (F.col("cancelled") * sign).alias("cancelled"))
+
+
+def process_batch(spark: SparkSession, batch: DataFrame, winners_path: str, output: str, batch_id: int,
+                  max_late_seconds: int = LATENESS_SECONDS) -> None:
+    """Fold one batch of raw lines into the winners log and write its signed contributions."""
+    best = first_lines(demand_lines(batch, max_late_seconds)).persist()
+    try:
+        earlier = read_batches(spark, winners_path, LINE_SCHEMA).where(F.col("batch_id") < batch_id)
+        ids = broadcast_if_small(best.select("booking_id"))
+        previous = first_lines(earlier.join(ids, "booking_id", "left_semi").select(*LINE_COLUMNS))
+        p = previous.select(*[F.col(c).alias(f"p_{c}") for c in LINE_COLUMNS])
+        j = best.join(p, best["booking_id"] == p["p_booking_id"], "left")
+        first = (F.col("p_ts").isNull() | (F.col("ts") < F.col("p_ts"))
+                 | ((F.col("ts") == F.col("p_ts")) & (F.col("ord") < F.col("p_ord"))))
+        changed = j.where(first).persist()
+        winners = changed.select(*LINE_COLUMNS)
+        replaced = changed.where(F.col("p_ts").isNotNull()).select(
+            *[F.col(f"p_{c}").alias(c) for c in LINE_COLUMNS])
+        deltas = _contributions(winners, 1).unionByName(_contributions(replaced, -1))
+        winners.write.mode("overwrite").parquet(f"{winners_path}/batch_id={batch_id}")
+        deltas.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        changed.unpersist()
+    finally:
+        best.unpersist()
 
 
 def start_live_demand(spark: SparkSession, source: str, output: str, checkpoint: str,
-                      files_per_batch: int | None = None):
-    """Consume every line available at ``source`` and stop; rerun to resume."""
-    lines = demand_lines(read_arrivals(spark, source, files_per_batch))
-    deltas = lines.groupBy("booking_id").applyInPandasWithState(
-        _first_line, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    writer = deltas.writeStream.outputMode("update").foreachBatch(batch_writer(output))
+                      files_per_batch: int | None = None, max_late_seconds: int = LATENESS_SECONDS):
+    """Consume every line available at ``source`` and stop; rerun to resume.
+
+    The winners log sits beside the checkpoint, under ``<checkpoint>_winners``."""
+    winners_path = checkpoint.rstrip("/") + "_winners"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        process_batch(spark, batch, winners_path, output, batch_id, max_late_seconds)
+
+    writer = read_arrivals(spark, source, files_per_batch).writeStream.foreachBatch(each)
     return run_available(writer, checkpoint)
 
 
