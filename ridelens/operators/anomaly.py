@@ -130,18 +130,21 @@ def _fit_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
 def isolation_forest_model(z: DataFrame, key: str = "booking_id", names=Z_NAMES, trees: int = 200,
                            psi: int = 256, seed: int = 42) -> tuple[dict, int]:
     """Fit the forest on executors; returns node arrays (bounded by trees × 511) and ψ."""
-    n = z.count()
-    psi = min(psi, n)
+    # The first trees × ψ rows in seeded-hash order (a per-task top-k, then
+    # one merge). Kept for the fit, so the input is scanned once; its size
+    # also gives min(n, trees × ψ), which is all the fit needs to know of n.
+    ranked = (z.select(key, *names).orderBy(F.xxhash64(F.lit(seed), F.col(key)), F.col(key).asc_nulls_first())
+               .limit(trees * psi)).persist()
+    base_n = ranked.count()
+    psi = min(psi, base_n)
     if psi == 0:
+        ranked.unpersist()
         return {}, 0
     take = trees * psi
-    ranked = (z.select(key, *names).orderBy(F.xxhash64(F.lit(seed), F.col(key)), F.col(key).asc_nulls_first())
-               .limit(take))
     # Sample row i (in hash order, wrapping round on small inputs) feeds tree i // ψ.
     base = ranked.withColumn("_i", F.row_number().over(Window.orderBy(
         F.xxhash64(F.lit(seed), F.col(key)), F.col(key).asc_nulls_first())) - 1)
-    reps = max(1, math.ceil(take / max(1, min(n, take))))
-    base_n = min(n, take)
+    reps = max(1, math.ceil(take / base_n))
     expanded = base.withColumn("_r", F.explode(F.sequence(F.lit(0), F.lit(reps - 1))))
     expanded = expanded.withColumn("_slot", F.col("_r") * base_n + F.col("_i")).where(F.col("_slot") < take)
     expanded = expanded.withColumn("tree", (F.col("_slot") / psi).cast("int"))
@@ -158,6 +161,7 @@ def isolation_forest_model(z: DataFrame, key: str = "booking_id", names=Z_NAMES,
 
     schema = "tree int, node int, feature int, threshold double, left int, right int, size int"
     nodes = expanded.select("tree", *cols).groupBy("tree").applyInPandas(fit, schema).toPandas()
+    ranked.unpersist()
     nodes = nodes.sort_values(["tree", "node"])
     model = {}
     for tree, g in nodes.groupby("tree"):
