@@ -8,7 +8,7 @@ from ridelens.plans import cluster_jobs as kj
 from ridelens.plans import geo_jobs as gj
 from ridelens.plans import model_jobs as mj
 from ridelens.plans import stream_jobs as sj
-from tests.conftest import SF, assert_same_rows
+from tests.conftest import ODD, SF, assert_same_rows, duck_for
 
 CASES = [
     (cj.clean_bookings, cj.CLEAN_BOOKINGS_SQL),
@@ -123,3 +123,17 @@ STREAM_CASES = [
 @pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
 def test_stream_job_matches_reference_sql(spark, duck, job, sql):
     assert_same_rows(job(spark, SF), duck, sql)
+
+
+ODD_CASES = CASES + GEO_CASES + CLUSTER_CASES + MODEL_CASES
+
+
+@pytest.fixture(scope="module")
+def odd_duck():
+    return duck_for(ODD)
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_duck, job, sql):
+    """The same comparisons over tables with NULLs, repeated rows and repeated keys."""
+    assert_same_rows(job(spark, ODD), odd_duck, sql)
