@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm import byte_bpe
+from ridelens.llm import byte_bpe, embedding_dups, language_id
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -28,3 +28,18 @@ def tokenized_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     both = ids.withColumn("decoded", byte_bpe.decode_ids(spark, rank_file, F.col("ids")))
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language per document, learned from four fifths of the labelled documents.
+
+    ``held_out`` marks the documents that training never sees."""
+    docs = _table(spark, base_dir, "documents").select(
+        "doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"))
+    model = language_id.fit(docs.where(~F.col("held_out")))
+    return language_id.predict(docs.select("doc_id", "held_out", "text"), model, F.col("text")).drop("text")
+
+
+def linked_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-duplicate links and components of all embeddings, label by label."""
+    return embedding_dups.link_embeddings(_table(spark, base_dir, "embeddings"))
