@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm import byte_bpe, embedding_dups, language_id
+from ridelens.llm import byte_bpe, embedding_dups, language_id, line_dedup, secret_scan
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -43,3 +43,27 @@ def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate links and components of all embeddings, label by label."""
     return embedding_dups.link_embeddings(_table(spark, base_dir, "embeddings"))
+
+
+def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document without the runs of lines that occur earlier, and how many lines went."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    return line_dedup.dedupe_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def scanned_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credentials per document: counts by kind, the spans, and how many look live or widely copied."""
+    found = secret_scan.scan_secrets(_table(spark, base_dir, "documents"))
+    spans = F.col("findings")
+
+    def joined(which):
+        return F.array_join(F.transform(which, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind):
+        return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(joined(F.filter(spans, lambda s: s.kind != "owned")), 256).alias("base_sha256"),
+                        joined(spans).alias("spans"),
+                        F.size(F.filter(spans, lambda s: s.live)).cast("bigint").alias("n_live"),
+                        F.size(F.filter(spans, lambda s: ~s.live)).cast("bigint").alias("n_widely_copied"))
