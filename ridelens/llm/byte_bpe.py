@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import pairwise
@@ -25,20 +26,53 @@ from pyspark.sql.types import BinaryType
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pieces up to this many characters are remembered per Python worker, and the
-# memory starts afresh once it holds this many pieces.
-REMEMBERED_CHARS = 64
-REMEMBERED_PIECES = 500_000
+# Pieces up to this many characters are merged together and remembered per
+# Python worker; the memory starts afresh before it holds too many.
+SHORT_PIECE = 100
+LEARNED_AT_ONCE = 150_000
+REMEMBERED_PIECES = 800_000
 
 
-_BIT = [1 << i for i in range(256)]
+class RankQueue:
+    """Entries by merge rank, the lowest rank first.
 
+    A word marks 256 ranks and the summary marks the words in use, so two
+    find-first-set steps lead to the lowest bucket that is not empty."""
 
-def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one piece of text.
+    def __init__(self):
+        self._buckets: dict[int, list] = {}
+        self._words: dict[int, int] = {}
+        self._summary = 0
+
+    def bucket(self, rank: int) -> list:
+        """The entries of a rank, to add to."""
+        found = self._buckets.get(rank)
+        if found is None:
+            found = self._buckets[rank] = []
+            word = rank >> 8
+            self._words[word] = self._words.get(word, 0) | 1 << (rank & 255)
+            self._summary |= 1 << word
+        return found
+
+    def __bool__(self) -> bool:
+        return self._summary != 0
+
+    def lowest(self) -> int:
+        word = (self._summary & -self._summary).bit_length() - 1
+        bits = self._words[word]
+        return word << 8 | (bits & -bits).bit_length() - 1
 
-    The queue's operations are written out in the loop: most pieces are short
-    words, for which calls would cost more than the merging itself."""
+    def close(self, rank: int) -> list:
+        """Take a whole bucket out."""
+        word = rank >> 8
+        self._words[word] &= ~(1 << (rank & 255))
+        if not self._words[word]:
+            self._summary &= ~(1 << word)
+        return self._buckets.pop(rank)
+
+
+def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Token ids of one piece of any length."""
     find = ranks.get
     whole = find(piece)
     if whole is not None:
@@ -48,53 +82,31 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     before = list(range(-1, n - 1))
     pair = [find(piece[i:i + 2], -1) for i in range(n - 1)]  # rank of a part with the next one
     pair.append(-1)
-    buckets: dict[int, list[int]] = {}  # rank: positions, the leftmost first out
-    words: dict[int, int] = {}  # occupied ranks, 256 to a word
-    summary = 0  # occupied words
+    queue = RankQueue()
     for i, rank in enumerate(pair):
         if rank >= 0:
-            if rank in buckets:
-                buckets[rank].append(i)
-            else:
-                buckets[rank] = [i]
-                word = rank >> 8
-                words[word] = words.get(word, 0) | _BIT[rank & 255]
-                summary |= (1 << word)
-    while summary:
-        word = (summary & -summary).bit_length() - 1
-        bits = words[word]
-        rank = word << 8 | (bits & -bits).bit_length() - 1
-        bucket = buckets[rank]
-        if len(bucket) > 1:
-            i = heappop(bucket)
-        else:
-            i = bucket[0]
-            del buckets[rank]
-            words[word] = bits = bits & bits - 1
-            if not bits:
-                summary &= summary - 1
+            queue.bucket(rank).append(i)
+    while queue:
+        rank = queue.lowest()
+        bucket = queue.bucket(rank)
+        i = heappop(bucket)  # the leftmost
+        if not bucket:
+            queue.close(rank)
         if pair[i] != rank:
-            continue
+            continue  # a neighbour has changed since
         gone = after[i]
         end = after[i] = after[gone]
         pair[gone] = pair[i] = -1
         if end < n:
             before[end] = i
-            changed = ((i, find(piece[i:after[end]], -1)), (before[i], find(piece[before[i]:end], -1) if i else -1))
-        else:
-            changed = ((before[i], find(piece[before[i]:end], -1) if i else -1),)
-        for i, rank in changed:
-            if i >= 0:
-                pair[i] = rank
-                if rank < 0:
-                    continue
-                if rank in buckets:
-                    heappush(buckets[rank], i)
-                else:
-                    buckets[rank] = [i]
-                    word = rank >> 8
-                    words[word] = words.get(word, 0) | _BIT[rank & 255]
-                    summary |= (1 << word)
+            pair[i] = find(piece[i:after[end]], -1)
+            if pair[i] >= 0:
+                heappush(queue.bucket(pair[i]), i)
+        left = before[i]
+        if left >= 0:
+            pair[left] = find(piece[left:end], -1)
+            if pair[left] >= 0:
+                heappush(queue.bucket(pair[left]), left)
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i:after[i]]])
@@ -102,6 +114,86 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class PairRanks:
+    """Rank of the token that two neighbouring tokens make together, for arrays of both."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._size = max(ranks.values()) + 1
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)])
+        found = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    found[left * self._size + right] = rank
+        self._keys = np.array(sorted(found))
+        self._ranks = np.array([found[k] for k in self._keys.tolist()])
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left * self._size + right
+        at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        return np.where(self._keys[at] == keys, self._ranks[at], -1)
+
+
+def merge_together(pieces: list[bytes], pair_ranks: PairRanks) -> list[bytes]:
+    """Packed token ids of many short pieces, merged side by side.
+
+    All pieces share one list of parts and one queue. A bucket then holds the
+    positions of its rank in every piece, and each piece merges its leftmost."""
+    text = np.frombuffer(b"".join(pieces), np.uint8)
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    n = len(text)
+    owner = np.append(np.repeat(np.arange(len(pieces)), sizes), -1)  # also answers for -1 and n
+    token = np.append(pair_ranks.of_byte[text], 0)
+    after, before = np.arange(1, n + 2), np.arange(-1, n)
+    alive = np.ones(n, bool)
+    pair = np.full(n + 1, -1)
+    queue = RankQueue()
+
+    def look(at: np.ndarray) -> None:
+        """Rank the parts at these positions with their next ones, and queue them."""
+        ranks = pair_ranks(token[at], token[after[at]])
+        pair[at] = ranks
+        good = ranks >= 0
+        at, ranks = at[good], ranks[good]
+        if len(at) > 1:
+            order = np.argsort(ranks, kind="stable")
+            at, ranks = at[order], ranks[order]
+            cuts = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
+            edges = [0, *cuts.tolist(), len(at)]
+            for (i, j), rank in zip(pairwise(edges), ranks[edges[:-1]].tolist()):
+                queue.bucket(rank).append(at[i:j])
+        elif len(at):
+            queue.bucket(int(ranks[0])).append(at)
+
+    look(np.flatnonzero(owner[:-1] == owner[1:]))
+    while queue:
+        rank = queue.lowest()
+        parts = queue.close(rank)
+        at = parts[0] if len(parts) == 1 else np.concatenate(parts)
+        at = at[pair[at] == rank]
+        if not len(at):
+            continue
+        if len(at) > 1:
+            at = np.sort(at)
+            first = np.ones(len(at), bool)
+            first[1:] = owner[at[1:]] != owner[at[:-1]]
+            if not first.all():
+                queue.bucket(rank).append(at[~first])
+                at = at[first]
+        gone = after[at]
+        end = after[gone]
+        after[at], before[end] = end, at
+        token[at] = rank
+        alive[gone] = False
+        pair[at] = pair[gone] = -1
+        left = before[at]
+        look(np.concatenate([at[owner[end] == owner[at]], left[owner[left] == owner[at]]]))
+    ids = token[:-1][alive].astype("<u4").tobytes()
+    ends = (np.cumsum(alive)[np.cumsum(sizes) - 1] * 4).tolist()
+    return [ids[i:j] for i, j in pairwise([0, *ends])]
+
+
 @lru_cache(maxsize=1)
 def _character_kinds() -> np.ndarray:
     """Kind of each code point: 0 white space, 1 letter, 2 number, 3 anything else."""
@@ -140,6 +232,10 @@ def split_points(text: str) -> np.ndarray:
     return np.flatnonzero(start)
 
 
+def _pieces(text: str) -> list[str]:
+    return [text[i:j] for i, j in pairwise([*split_points(text).tolist(), len(text)])]
+
+
 class ByteBpe:
     """Encoder and decoder for one rank file."""
 
@@ -153,22 +249,40 @@ class ByteBpe:
         self._length = np.array([len(t) for t in tokens])
         self._offset = np.cumsum(self._length) - self._length
         self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self._pair_ranks = PairRanks(self.ranks)
         self._known: dict[str, bytes] = {}
 
-    def _merge(self, piece: str) -> bytes:
-        ids = array("I", merge_piece(piece.encode("utf-8"), self.ranks)).tobytes()
-        if len(piece) <= REMEMBERED_CHARS:
-            if len(self._known) >= REMEMBERED_PIECES:
-                self._known.clear()
-            self._known[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """Token ids as consecutive little-endian unsigned 32-bit integers."""
-        known, merge = self._known.get, self._merge
-        points = split_points(text).tolist()
-        pieces = [text[i:j] for i, j in pairwise([*points, len(text)])]
-        return b"".join([known(piece) or merge(piece) for piece in pieces])
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of short pieces."""
+        if len(self._known) + len(pieces) > REMEMBERED_PIECES:
+            self._known.clear()
+        raw = {piece: piece.encode("utf-8") for piece in pieces}
+        single = {piece: self.ranks[b] for piece, b in raw.items() if b in self.ranks}
+        self._known.update((piece, rank.to_bytes(4, "little")) for piece, rank in single.items())
+        rest = [piece for piece in raw if piece not in single]
+        if rest:
+            self._known.update(zip(rest, merge_together([raw[piece] for piece in rest], self._pair_ranks)))
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Token ids of each text as consecutive little-endian unsigned 32-bit integers."""
+        waiting: list[str] = []
+        new: set[str] = set()
+        for text in texts:
+            waiting.append(text)
+            new.update(p for p in _pieces(text) if p not in self._known and len(p) <= SHORT_PIECE)
+            if len(new) >= LEARNED_AT_ONCE:
+                yield from self._encode_known(waiting, new)
+                waiting, new = [], set()
+        yield from self._encode_known(waiting, new)
+
+    def _encode_known(self, texts: list[str], new: set[str]) -> Iterator[bytes]:
+        known = self._known
+        if len(known) + len(new) > REMEMBERED_PIECES:
+            new = {p for text in texts for p in _pieces(text) if len(p) <= SHORT_PIECE}
+        self._learn(new)
+        for text in texts:
+            yield b"".join([known.get(p) or array("I", merge_piece(p.encode("utf-8"), self.ranks)).tobytes()
+                            for p in _pieces(text)])
 
     def decode(self, ids: bytes) -> bytes:
         tokens = np.frombuffer(ids, "<u4")
@@ -197,8 +311,7 @@ def encode_text(spark: SparkSession, rank_file: bytes, text: Column) -> Column:
 
     @F.arrow_udf(BinaryType())
     def encode(texts: pa.Array) -> pa.Array:
-        encode_one = _codec(shared.value).encode
-        return pa.array((encode_one(t.as_py() or "") for t in texts), pa.binary())
+        return pa.array(_codec(shared.value).encode([t or "" for t in texts.to_pylist()]), pa.binary())
 
     return encode(text)
 

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm import byte_bpe, embedding_dups, language_id, line_dedup, secret_scan
+from ridelens.llm import byte_bpe, embedding_dups, language_id, line_dedup, secret_scan, warc
+from ridelens.session import scratch_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -67,3 +68,15 @@ def scanned_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
                         joined(spans).alias("spans"),
                         F.size(F.filter(spans, lambda s: s.live)).cast("bigint").alias("n_live"),
                         F.size(F.filter(spans, lambda s: ~s.live)).cast("bigint").alias("n_widely_copied"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages into web archives, read these back, and describe each record."""
+    folder = scratch_path(spark, "archives")
+    written = scratch_path(spark, "archive-list")
+    warc.write_archives(_table(spark, base_dir, "pages"), folder).write.parquet(written)
+    archives = spark.read.parquet(written)
+    # One archive to a task: the list itself is a few lines.
+    spread = archives.repartition(max(archives.count(), 1), "archive")
+    return warc.read_archives(spread, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
