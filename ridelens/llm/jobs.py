@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm import byte_bpe, embedding_dups, language_id, line_dedup, secret_scan, warc
+from ridelens.llm import byte_bpe, byte_dedup, embedding_dups, language_id, line_dedup, secret_scan, warc
 from ridelens.session import scratch_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -80,3 +80,11 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     spread = archives.repartition(max(archives.count(), 1), "archive")
     return warc.read_archives(spread, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without its byte strings that occur more than once."""
+    cut = byte_dedup.remove_repeats(_table(spark, base_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s.end - s.start)
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
