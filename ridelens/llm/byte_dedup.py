@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.sequences import anchored_runs, byte_names, chunks, only_repeated, spaced, triples
+from ridelens.llm.sequences import anchored_runs, byte_names, chunks, may_repeat, repeated_keys, spaced, triples
 from ridelens.session import scratch_path
 
 LENGTH = 200  # bytes of a string that must not occur twice
@@ -103,7 +103,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         return spark.read.parquet(path)
 
     runs = stored(docs.select("doc", "tag", "text").mapInArrow(_sampled_runs, _RUNS), "string-runs")
-    shared = stored(only_repeated(runs, "anchor"), "shared-runs")
+    repeated, marks = repeated_keys(runs, "anchor")
+    likely = F.arrow_udf(lambda keys: pa.array(may_repeat(np.asarray(keys), marks.value)), "boolean")
+    shared = stored(runs.where(likely("anchor")).join(repeated, "anchor", "left_semi"), "shared-runs")
     contexts = stored(shared.groupBy("anchor", "context").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "tag", "first", "starts")).alias("place")), "contexts")
     whole = (shared.join(contexts.where("n > 1").select("anchor", "context"), ["anchor", "context"], "left_semi")

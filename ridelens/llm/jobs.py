@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm import byte_bpe, byte_dedup, embedding_dups, language_id, line_dedup, secret_scan, warc
+from ridelens.llm import byte_bpe, byte_dedup, embedding_dups, language_id, line_dedup, secret_scan, warc, word_dedup
 from ridelens.session import scratch_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -88,3 +88,9 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s.end - s.start)
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_earlier_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without its passages that occur earlier."""
+    cut = word_dedup.remove_earlier_passages(_table(spark, base_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

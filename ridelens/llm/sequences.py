@@ -12,6 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ MOST_FILTER_BITS = 1 << 28
 
 def chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(number of the first text, bytes of several texts, their ends); a NULL text is empty."""
-    sizes = np.array(pa.compute.binary_length(texts).fill_null(0)).astype(np.int64)
+    sizes = np.array(pc.binary_length(texts).fill_null(0)).astype(np.int64)
     first = 0
     while first < len(sizes):
         ends = np.cumsum(sizes[first:first + 4096])
@@ -126,37 +128,38 @@ def anchored_runs(grams: np.ndarray, fits: np.ndarray, width: int) -> tuple[np.n
     return first[good], length[good], anchor[first[good]]
 
 
-def only_repeated(rows: DataFrame, key: str) -> DataFrame:
-    """The rows of a stored table whose bigint ``key`` occurs in two rows at least.
+def _filter_places(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    mixed = keys.view(np.uint64) * _ODD[0]
+    return (mixed >> np.uint64(20)) % np.uint64(bits), (mixed * _ODD[1] >> np.uint64(24)) % np.uint64(bits)
 
-    Most keys occur once. A bitmap of bounded size, sent to all tasks, drops
-    nearly all of those before the rows are shuffled for the exact join."""
+
+def may_repeat(keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Whether the filter of ``repeated_keys`` has each key: always true for repeated ones."""
+    a, b = (marks[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8)) & 1
+            for at in _filter_places(keys, 8 * len(marks)))
+    return (a & b).astype(bool)
+
+
+def repeated_keys(rows: DataFrame, key: str) -> tuple[DataFrame, Broadcast]:
+    """Keys (bigint) that occur in two rows at least, and a filter for ``may_repeat``.
+
+    Most keys of a corpus occur once. The filter, a bitmap of bounded size that
+    goes to all tasks, drops nearly all of their rows where they are read, so
+    that few are shuffled for the exact join with the keys."""
     spark = rows.sparkSession
     path = scratch_path(spark, "repeated-keys")
     rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key).write.parquet(path)
     repeated = spark.read.parquet(path)
     bits = min(MOST_FILTER_BITS, 1 << max(16, (16 * repeated.count()).bit_length()))
 
-    def places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        mixed = keys.view(np.uint64) * _ODD[0]
-        return (mixed >> np.uint64(20)) % np.uint64(bits), (mixed * _ODD[1] >> np.uint64(24)) % np.uint64(bits)
-
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(bits, bool)
         for batch in batches:
-            for at in places(np.asarray(batch.column(0))):
+            for at in _filter_places(np.asarray(batch.column(0)), bits):
                 seen[at] = True
         yield pa.RecordBatch.from_pydict({"bits": [np.packbits(seen).tobytes()]})
 
     marks = np.zeros(bits // 8, np.uint8)
     for (part,) in repeated.coalesce(4).mapInArrow(mark, "bits binary").toLocalIterator():
         marks |= np.frombuffer(part, np.uint8)
-    shared = spark.sparkContext.broadcast(marks)
-
-    @F.arrow_udf("boolean")
-    def may_repeat(keys: pa.Array) -> pa.Array:
-        a, b = (shared.value[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8)) & 1
-                for at in places(np.asarray(keys)))
-        return pa.array((a & b).astype(bool))
-
-    return rows.where(may_repeat(F.col(key))).join(repeated, key, "left_semi")
+    return repeated, spark.sparkContext.broadcast(marks)
