@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.sequences import anchored_runs, byte_names, chunks, may_repeat, repeated_keys, spaced, triples
+from ridelens.llm.sequences import anchored_runs, byte_names, chunks, key_filter, likely, repeated_keys, spaced, triples
 from ridelens.session import scratch_path
 
 LENGTH = 200  # bytes of a string that must not occur twice
@@ -104,8 +104,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     runs = stored(docs.select("doc", "tag", "text").mapInArrow(_sampled_runs, _RUNS), "string-runs")
     repeated, marks = repeated_keys(runs, "anchor")
-    likely = F.arrow_udf(lambda keys: pa.array(may_repeat(np.asarray(keys), marks.value)), "boolean")
-    shared = stored(runs.where(likely("anchor")).join(repeated, "anchor", "left_semi"), "shared-runs")
+    shared = stored(runs.where(likely(F.col("anchor"), marks)).join(repeated, "anchor", "left_semi"), "shared-runs")
     contexts = stored(shared.groupBy("anchor", "context").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "tag", "first", "starts")).alias("place")), "contexts")
     whole = (shared.join(contexts.where("n > 1").select("anchor", "context"), ["anchor", "context"], "left_semi")
@@ -116,7 +115,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         "several > 1 and least = 1").select("anchor")
     wanted = (contexts.join(mixed, "anchor").select("anchor", "place.*", (F.col("n") == 1).alias("once"))
                       .groupBy("doc", "tag").agg(F.collect_list(F.struct("anchor", "first", "starts", "once")).alias("runs")))
-    texts = docs.select("doc", "tag", F.encode("text", "UTF-8").alias("all")).join(wanted.hint("shuffle_hash"), ["doc", "tag"])
+    wanted = stored(wanted, "wanted-strings")
+    near = docs.where(likely(F.col("doc"), key_filter(wanted, "doc")))  # spares the other texts the shuffle
+    texts = near.select("doc", "tag", F.encode("text", "UTF-8").alias("all")).join(wanted.hint("shuffle_hash"), ["doc", "tag"])
     pieces = texts.select("doc", "tag", "all", F.explode("runs").alias("r")).select(
         "doc", "tag", "r.*", F.substring("all", F.col("r.first") + 1, F.col("r.starts") + LENGTH - 1).alias("bytes"))
     partial = pieces.repartition("anchor").mapInArrow(_repeated_starts, "doc bigint, tag int, start bigint, end bigint")

@@ -18,11 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.links import smallest_reachable
-from ridelens.operators.components import connected_components
+from ridelens.llm.links import link_rows
 from ridelens.session import scratch_path
 
-TILE_ROWS = 1000
 AXES_AT_ONCE = 16
 # Room for rounding in the bounds; the final comparison has none.
 SLACK = 1e-9
@@ -79,27 +77,13 @@ def _close_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.nda
     return i[near], j[near]
 
 
-def _tile_links(threshold: float):
-    def link(tile: pa.Table) -> pa.Table:
-        ids, copies = np.asarray(tile["rep"]), np.asarray(tile["copies"])
-        sides = np.asarray(tile["side"])
-        x = np.frombuffer(b"".join(tile["axes"].to_pylist()), np.float64).reshape(len(ids), -1)
-        left, right = np.flatnonzero(sides == 0), np.flatnonzero(sides == 1)
-        if len(right):
-            i, j = _close_pairs(x[left], x[right], threshold)
-            i, j = left[i], right[j]
-        else:  # a tile against itself
-            i, j = _close_pairs(x, x, threshold)
-            i, j = i[i < j], j[i < j]
-        links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
-        order = np.argsort(ids, kind="stable")
-        place = np.empty_like(order)
-        place[order] = np.arange(len(ids))
-        root = ids[order[smallest_reachable(len(ids), place[i], place[j])[place]]]
-        linked = links > 0
-        return pa.table({"rep": ids[linked], "links": links[linked].astype(np.int64), "root": root[linked]})
-
-    return link
+def _close_rows(threshold: float):
+    def find(left: pa.Table, right: pa.Table | None) -> tuple[np.ndarray, np.ndarray]:
+        x, y = (np.frombuffer(b"".join(t["axes"].to_pylist()), np.float64).reshape(len(t), -1) for t in (left, left if right is None else right))
+        i, j = _close_pairs(x, y, threshold)
+        return (i, j) if right is not None else (i[i < j], j[i < j])
+
+    return find
 
 
 def link_embeddings(vectors: DataFrame, threshold: float = 0.93, vec_id: str = "vec_id",
@@ -154,37 +138,10 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.93, vec_id: str = "
     laid_path = scratch_path(spark, "embeddings")
     laid.write.parquet(laid_path)
     laid = spark.read.parquet(laid_path)
-    strips = laid.groupBy("label", "size", "strip").agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles"))
-    following = strips.select("label", "size", (F.col("strip") - 1).alias("strip"), F.col("tiles").alias("next_tiles"))
-    before = strips.select("label", "size", (F.col("strip") + 1).alias("strip"), F.col("tiles").alias("last_tiles"))
-    on = ["label", "size", "strip"]
-    sized = laid.join(strips.join(following, on, "left").join(before, on, "left"), on)
-    own = F.pmod(F.xxhash64("rep"), F.col("tiles"))
-
-    def meet(first_strip, first, second_strip, second, side):
-        return F.struct(first_strip.alias("s1"), first.alias("t1"), second_strip.alias("s2"), second.alias("t2"),
-                        side.cast("int").alias("side"))
-
-    def numbers(n):
-        return F.when(n > 0, F.sequence(F.lit(0).cast("bigint"), n - 1)).otherwise(F.array().cast("array<bigint>"))
-
-    strip, tile, none = F.col("strip"), F.col("tile"), F.lit(0).cast("bigint")
-    meetings = F.concat(
-        F.transform(numbers(F.col("tiles")),
-                    lambda t: meet(strip, F.least(t, tile), strip, F.greatest(t, tile), tile > t)),
-        F.transform(numbers(F.coalesce("next_tiles", none)), lambda t: meet(strip, tile, strip + 1, t, F.lit(0))),
-        F.transform(numbers(F.coalesce("last_tiles", none)), lambda t: meet(strip - 1, t, strip, tile, F.lit(1))))
-    pairs = (sized.withColumn("tile", own).select("label", "size", "rep", "copies", "axes", F.inline(meetings)))
-    found_path = scratch_path(spark, "embeddings")
-    (pairs.groupBy("label", "size", "s1", "t1", "s2", "t2")
-          .applyInArrow(_tile_links(threshold), "rep bigint, links bigint, root bigint").write.parquet(found_path))
-    found = spark.read.parquet(found_path)
-    components = connected_components(found.select(F.col("rep").alias("a"), F.col("root").alias("b")))
-    links = found.groupBy("rep").agg(F.sum("links").alias("links"))
-    classes = (units.select("label", "embedding", "rep", "copies").join(links, "rep", "left")
-                    .join(components.withColumnRenamed("node", "rep"), "rep", "left"))
+    classes = units.select("label", "embedding", "rep", "copies").join(
+        link_rows(laid, ["label", "size"], _close_rows(threshold)), "rep", "left")
     out = rows.join(classes, ["label", "embedding"], "left")
-    component = F.coalesce("component", "rep", "vec_id")
+    component, none = F.coalesce("component", "rep", "vec_id"), F.lit(0).cast("bigint")
     return out.select("vec_id", F.coalesce(F.col("links"), none).alias("other"), "copies", component.alias("component_id")).select(
         "vec_id", (F.col("other") + F.coalesce(F.col("copies") - 1, none)).alias("n_links"), "component_id",
         F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)).alias("kept"))

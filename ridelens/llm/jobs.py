@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm import byte_bpe, byte_dedup, embedding_dups, language_id, line_dedup, secret_scan, warc, word_dedup
+from ridelens.llm import byte_bpe, byte_dedup, embedding_dups, language_id, line_dedup, ngram_join, secret_scan, warc, word_dedup
 from ridelens.session import scratch_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -94,3 +94,9 @@ def documents_without_earlier_passages(spark: SparkSession, base_dir: str) -> Da
     """What is left of each document without its passages that occur earlier."""
     cut = word_dedup.remove_earlier_passages(_table(spark, base_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Components of documents whose three-word shingles agree to nine tenths."""
+    found = ngram_join.join_similar(_table(spark, base_dir, "documents"), n=3, percent=90)
+    return found.select("doc_id", "n_shingles", "component_id", "n_links")

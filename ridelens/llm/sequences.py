@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.session import scratch_path
@@ -134,23 +134,17 @@ def _filter_places(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def may_repeat(keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    """Whether the filter of ``repeated_keys`` has each key: always true for repeated ones."""
+    """Whether a ``key_filter`` has each key: always true for its own, rarely for others."""
     a, b = (marks[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8)) & 1
             for at in _filter_places(keys, 8 * len(marks)))
     return (a & b).astype(bool)
 
 
-def repeated_keys(rows: DataFrame, key: str) -> tuple[DataFrame, Broadcast]:
-    """Keys (bigint) that occur in two rows at least, and a filter for ``may_repeat``.
+def key_filter(keys: DataFrame, key: str) -> Broadcast:
+    """A bitmap of bounded size, for all tasks, that ``may_repeat`` looks up keys in.
 
-    Most keys of a corpus occur once. The filter, a bitmap of bounded size that
-    goes to all tasks, drops nearly all of their rows where they are read, so
-    that few are shuffled for the exact join with the keys."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "repeated-keys")
-    rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key).write.parquet(path)
-    repeated = spark.read.parquet(path)
-    bits = min(MOST_FILTER_BITS, 1 << max(16, (16 * repeated.count()).bit_length()))
+    ``keys`` is a stored table with a bigint column ``key``."""
+    bits = min(MOST_FILTER_BITS, 1 << max(16, (16 * keys.count()).bit_length()))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(bits, bool)
@@ -160,6 +154,22 @@ def repeated_keys(rows: DataFrame, key: str) -> tuple[DataFrame, Broadcast]:
         yield pa.RecordBatch.from_pydict({"bits": [np.packbits(seen).tobytes()]})
 
     marks = np.zeros(bits // 8, np.uint8)
-    for (part,) in repeated.coalesce(4).mapInArrow(mark, "bits binary").toLocalIterator():
+    for (part,) in keys.select(key).coalesce(4).mapInArrow(mark, "bits binary").toLocalIterator():
         marks |= np.frombuffer(part, np.uint8)
-    return repeated, spark.sparkContext.broadcast(marks)
+    return keys.sparkSession.sparkContext.broadcast(marks)
+
+
+def likely(key: Column, marks: Broadcast) -> Column:
+    """``may_repeat`` as a column: filters rows before they are shuffled for a join with the keys."""
+    return F.arrow_udf(lambda keys: pa.array(may_repeat(np.asarray(keys), marks.value)), "boolean")(key)
+
+
+def repeated_keys(rows: DataFrame, key: str) -> tuple[DataFrame, Broadcast]:
+    """Keys (bigint) that occur in two rows at least, and a filter for them.
+
+    Most keys of a corpus occur once. The filter drops nearly all of their rows
+    where they are read, so that few are shuffled for the exact join."""
+    path = scratch_path(rows.sparkSession, "repeated-keys")
+    rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key).write.parquet(path)
+    repeated = rows.sparkSession.read.parquet(path)
+    return repeated, key_filter(repeated, key)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ridelens.llm.byte_dedup import text_key
 from ridelens.llm.fm_index import FmIndex
-from ridelens.llm.sequences import anchored_runs, chunks, may_repeat, repeated_keys, spaced, triples, words
+from ridelens.llm.sequences import anchored_runs, chunks, key_filter, likely, may_repeat, repeated_keys, spaced, triples, words
 from ridelens.session import scratch_path
 
 WINDOW = 20  # words of a passage
@@ -54,8 +54,8 @@ def _runs(marks: Broadcast):
         for batch in batches:
             doc, tag = (np.asarray(batch.column(i)) for i in (0, 1))
             for number, (anchor, windows, first, starts, start, end, text, ends) in _anchored(batch.column(2)):
-                likely = may_repeat(anchor, marks.value)
-                anchor, first, starts = anchor[likely], first[likely], starts[likely]
+                again = may_repeat(anchor, marks.value)
+                anchor, first, starts = anchor[again], first[again], starts[again]
                 context = windows[first] ^ (windows[first + starts - 1] * np.uint64(0x9E3779B97F4A7C15)) + starts.astype(np.uint64)
                 own = text[first]
                 opening = np.searchsorted(text, np.arange(len(ends)))  # first word of each text
@@ -150,14 +150,17 @@ def earlier_spans(docs: DataFrame) -> DataFrame:
     copies = (shared.join(contexts.where("n > 1").select("anchor", "context", F.struct("place.doc", "place.tag", "place.first").alias("earliest")),
                           ["anchor", "context"])
                     .where(F.struct("doc", "tag", "first") > F.col("earliest"))
-                    .select("doc", "tag", F.col("first").alias("start"), (F.col("first") + F.col("starts") + WINDOW - 1).alias("end")))
+                    .select("doc", "tag", F.col("first").cast("bigint").alias("start"),
+                            (F.col("first") + F.col("starts") + WINDOW - 1).cast("bigint").alias("end")))
     mixed = contexts.groupBy("anchor").agg(F.count("*").alias("several")).where("several > 1").select("anchor")
     wanted = (contexts.join(mixed, "anchor").select("anchor", "place.*").groupBy("doc", "tag")
                       .agg(F.collect_list(F.struct("anchor", "first", "starts", "from_byte", "n_bytes")).alias("runs")))
-    texts = docs.select("doc", "tag", F.encode("text", "UTF-8").alias("all")).join(wanted.hint("shuffle_hash"), ["doc", "tag"])
+    wanted = stored(wanted, "wanted-passages")
+    near = docs.where(likely(F.col("doc"), key_filter(wanted, "doc")))  # spares the other texts the shuffle
+    texts = near.select("doc", "tag", F.encode("text", "UTF-8").alias("all")).join(wanted.hint("shuffle_hash"), ["doc", "tag"])
     pieces = texts.select("doc", "tag", "all", F.explode("runs").alias("r")).select(
         "doc", "tag", "r.anchor", "r.first", "r.starts", F.substring("all", F.col("r.from_byte") + 1, F.col("r.n_bytes")).alias("bytes"))
-    searched = pieces.repartition("anchor").mapInArrow(_search, "doc bigint, tag int, start int, end int")
+    searched = pieces.repartition("anchor").mapInArrow(_search, "doc bigint, tag int, start bigint, end bigint")
     return copies.unionByName(searched)
 
 
