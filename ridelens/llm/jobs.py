@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm import byte_bpe, byte_dedup, embedding_dups, language_id, line_dedup, ngram_join, secret_scan, warc, word_dedup
+from ridelens.llm import byte_bpe, byte_dedup, decontamination, embedding_dups, language_id, line_dedup, ngram_join, secret_scan, warc, word_dedup
 from ridelens.session import scratch_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -100,3 +100,10 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Components of documents whose three-word shingles agree to nine tenths."""
     found = ngram_join.join_similar(_table(spark, base_dir, "documents"), n=3, percent=90)
     return found.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with the item: a row per pair."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_leaks(docs, _table(spark, base_dir, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))
