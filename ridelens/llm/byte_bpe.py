@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Python worker; the memory starts afresh before it holds too many.
 SHORT_PIECE = 100
 LEARNED_AT_ONCE = 150_000
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 400_000
 
 
 class RankQueue:
