@@ -34,13 +34,14 @@ BLOCK_BYTES = 4 << 20  # benchmark text that one pass over the documents looks f
 class MatchRules:
     """Least cosine of a candidate, and shares of a passage's words that make a match.
 
-    The rarest ``answer_words`` words of a passage are its answer. Half of them
-    must be in the window, or ``answer_share`` of them when the text is reworded."""
+    The answer of a passage is its words that weigh at least ``answer_weight``
+    times as much as its rarest one. Half of them must be in the window, or
+    ``answer_share`` of them when the text is reworded."""
 
     cosine: float = 0.3
     in_order: float = 0.7
     reworded: float = 0.45
-    answer_words: int = 6
+    answer_weight: float = 0.6
     answer_share: float = 0.8
 
 
@@ -146,7 +147,7 @@ def prepare(benchmark: DataFrame, docs: DataFrame, rules: MatchRules) -> Passage
     latent = np.array([x @ axes[at] for at, x in _vectors(own, vocabulary, weights)])
     size = np.linalg.norm(latent, axis=1, keepdims=True)
     places = [np.unique(_look_up(vocabulary, names)) for names in own]
-    rarest = [at[np.argsort(-weights[at], kind="stable")][:rules.answer_words] for at in places]
+    rarest = [at[weights[at] >= rules.answer_weight * weights[at].max()] for at in places]
     answer = np.zeros(len(vocabulary), bool)
     answer[np.concatenate(rarest)] = True
     return Passages(np.asarray(rows["item_id"])[[t for t, _ in found]], own, [frozenset(vocabulary[at].tolist()) for at in rarest],
