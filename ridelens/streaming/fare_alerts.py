@@ -1,15 +1,18 @@
 """Streaming fare alerts.
 
-Each micro-batch of arriving lines is folded into a clean booking store
-(one row per cleaned ID, the line with the smallest ``row_order``; a late
-line with a smaller ``row_order`` replaces the stored one), partitioned by
-booking date. The batch touches some (vehicle, day) keys: those of
-inserted, replaced and removed rows, and the 28 following days whose
-reference sets they belong to. Only those keys are re-evaluated, reading
-just the date partitions involved, and the alert store's affected date
-partitions are rewritten. Alerts raised for the first time are also
-appended to an emission log under the batch id, so a replayed batch
-rewrites the same log entry instead of emitting twice.
+State is kept in four logs with a folder per micro-batch. A batch reads only
+the folders of earlier batches and writes only its own, so nothing is ever
+overwritten while it is read, and a replayed batch writes the same rows to the
+same folders again.
+
+* ``lines``: clean bookings that were first for their ID when they arrived.
+* ``displaced``: stored lines that a late line with a smaller ``row_order`` replaced.
+* ``alerts``: for every (vehicle, day) that a batch could affect, its alerts
+  from then on. A row without a booking marks a day that was evaluated and has none.
+* ``emitted``: alerts of bookings that had none before.
+
+A line affects its own day and the 28 days that it is a reference for. The
+current alerts are those of the last evaluation of each (vehicle, day).
 """
 
 from __future__ import annotations
@@ -18,126 +21,85 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.operators.alerts import ALERT_COLUMNS, fare_fences, fare_outliers
-from ridelens.operators.cleaning import CLEAN_COLUMNS, clean_bookings
-from ridelens.streaming.common import read_arrivals, run_available
+from ridelens.operators.cleaning import clean_bookings
+from ridelens.streaming.common import read_arrivals, read_batches, run_available
 
+LINE_SCHEMA = "row_order long, booking_id string, booking_date date, vehicle_type string, pickup_zone string, fare double"
+DISPLACED_SCHEMA = "row_order long, booking_id string, booking_date date, vehicle_type string"
 ALERT_SCHEMA = ("booking_id string, booking_date date, vehicle_type string, pickup_zone string, fare double, "
                 "upper_fence double")
-
-
-def _day_key(d):
-    """Partition value of a booking date ('d' + ISO date, or 'none')."""
-    return F.coalesce(F.concat(F.lit("d"), d.cast("string")), F.lit("none"))
-
-
-def _read_or_none(spark: SparkSession, path: str):
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
-def _overwrite_partitions(df: DataFrame, path: str) -> None:
-    """Replace the date partitions present in ``df``.
-
-    Rows are range-partitioned on (day, booking id) first, so each task
-    writes a contiguous run of days (a few files per day instead of one per
-    task and day) while a busy day still spreads over several tasks."""
-    (df.repartitionByRange("booking_day", "booking_id")
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("booking_day").parquet(path))
-
-
-def process_batch(spark: SparkSession, batch: DataFrame, store_path: str, alerts_path: str, emitted_path: str,
-                  batch_id: int, days: int = 28, k: float = 1.5) -> None:
-    """Fold one batch of raw lines into the stores and refresh affected alerts."""
-    new = clean_bookings(batch).withColumn("booking_day", _day_key(F.col("booking_date")))
-    new = new.persist()
-    store = _read_or_none(spark, store_path)
-    if store is not None:
-        old = store.join(new.select(F.col("booking_id").alias("_id"), F.col("row_order").alias("_ord")),
-                         store["booking_id"].eqNullSafe(F.col("_id")))
-        replaced = old.where(F.col("_ord") < F.col("row_order")).drop("_id", "_ord")
-        winners = new.join(old.select("_id"), new["booking_id"].eqNullSafe(F.col("_id")), "left_anti") \
-                     .unionByName(new.join(replaced.select(F.col("booking_id").alias("_id2")),
-                                           new["booking_id"].eqNullSafe(F.col("_id2")), "left_semi"))
-    else:
-        replaced = None
-        winners = new
-    winners = winners.persist()
-    touched = winners.select("booking_day", "vehicle_type", "booking_date")
-    if replaced is not None:
-        touched = touched.unionByName(replaced.select("booking_day", "vehicle_type", "booking_date"))
-    touched = touched.distinct().persist()
-    days_touched = [r.booking_day for r in touched.select("booking_day").distinct().collect()]
-    if not days_touched:
-        return
-    # Rewrite the touched date partitions of the store.
-    keep = None
-    if store is not None:
-        keep = store.where(F.col("booking_day").isin(days_touched))
-        drop_ids = winners.select(F.col("booking_id").alias("_id"))
-        keep = keep.join(drop_ids, keep["booking_id"].eqNullSafe(F.col("_id")), "left_anti")
-    rewritten = winners.select(*CLEAN_COLUMNS, "booking_day")
-    if keep is not None:
-        rewritten = keep.select(*CLEAN_COLUMNS, "booking_day").unionByName(rewritten)
-    rewritten = rewritten.persist()
-    rewritten.count()
-    _overwrite_partitions(rewritten, store_path)
-    # Keys to re-evaluate: touched (vehicle, day) and the days they serve as reference for.
-    keys = (touched.where(F.col("booking_date").isNotNull() & F.col("vehicle_type").isNotNull())
-                   .select("vehicle_type", F.explode(F.sequence(F.col("booking_date"),
-                                                                F.date_add("booking_date", days))).alias("booking_date"))
-                   .distinct())
-    lo_hi = keys.agg(F.min("booking_date").alias("lo"), F.max("booking_date").alias("hi")).collect()[0]
-    if lo_hi.lo is None:
-        return
-    store = spark.read.parquet(store_path)
-    window = store.where(F.col("booking_date").between(F.date_sub(F.lit(lo_hi.lo), days), F.lit(lo_hi.hi)))
-    fences = fare_fences(window, days, k, targets=keys)
-    targets = window.join(keys, ["vehicle_type", "booking_date"], "left_semi")
-    fresh = fare_outliers(targets, fences).withColumn("booking_day", _day_key(F.col("booking_date")))
-    fresh = fresh.persist()
-    alert_days = [r.booking_day for r in keys.select(_day_key(F.col("booking_date")).alias("booking_day"))
-                  .distinct().collect()]
-    previous = _read_or_none(spark, alerts_path)
-    merged = fresh.select(*ALERT_COLUMNS, "booking_day")
-    if previous is not None:
-        prev = previous.where(F.col("booking_day").isin(alert_days))
-        untouched = prev.join(keys, ["vehicle_type", "booking_date"], "left_anti")
-        seen = previous.select(F.col("booking_id").alias("_id"), F.col("booking_date").alias("_d"))
-        first_time = fresh.join(seen, fresh["booking_id"].eqNullSafe(F.col("_id"))
-                                & (fresh["booking_date"] == F.col("_d")), "left_anti")
-        merged = untouched.select(*ALERT_COLUMNS, "booking_day").unionByName(merged)
-    else:
-        first_time = fresh
-    first_time.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(f"{emitted_path}/batch_id={batch_id}")
-    merged = merged.persist()
-    merged.count()
-    _overwrite_partitions(merged, alerts_path)
+EVALUATED_SCHEMA = ALERT_SCHEMA + ", is_alert boolean"
+
+
+def _before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """The rows that batches before this one have written."""
+    return read_batches(spark, path, schema).where(F.col("batch_id") < batch_id).drop("batch_id")
+
+
+def _write(df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    own = f"{path}/batch_id={batch_id}"
+    df.write.mode("overwrite").parquet(own)
+    return df.sparkSession.read.schema(df.schema).parquet(own)
+
+
+def _without(lines: DataFrame, displaced: DataFrame) -> DataFrame:
+    gone = displaced.select(F.col("booking_id").alias("_id"), F.col("row_order").alias("_order"))
+    return lines.join(gone, lines["booking_id"].eqNullSafe(gone["_id"]) & (lines["row_order"] == gone["_order"]), "left_anti")
+
+
+def process_batch(spark: SparkSession, batch: DataFrame, state_dir: str, batch_id: int,
+                  days: int = 28, k: float = 1.5) -> None:
+    """Add one batch of raw lines to the logs and evaluate the days it affects."""
+    lines_path, displaced_path = f"{state_dir}/lines", f"{state_dir}/displaced"
+    earlier = _without(_before(spark, lines_path, LINE_SCHEMA, batch_id),
+                       _before(spark, displaced_path, DISPLACED_SCHEMA, batch_id))
+    columns = [c.split()[0] for c in LINE_SCHEMA.split(", ")]
+    new = clean_bookings(batch).select(*columns)
+    stored = earlier.select(F.col("booking_id").alias("_id"), F.col("row_order").alias("_stored"))
+    # A booking already stored keeps its line unless this one stands further up in the export.
+    first = (new.join(stored, new["booking_id"].eqNullSafe(stored["_id"]), "left")
+                .where(F.col("_stored").isNull() | (F.col("row_order") < F.col("_stored"))).select(*columns))
+    first = _write(first, lines_path, batch_id)
+    ids = first.select(F.col("booking_id").alias("_id"))
+    displaced = _write(earlier.join(ids, earlier["booking_id"].eqNullSafe(ids["_id"]), "left_semi")
+                              .select("row_order", "booking_id", "booking_date", "vehicle_type"), displaced_path, batch_id)
+    touched = first.select("vehicle_type", "booking_date").unionByName(displaced.select("vehicle_type", "booking_date"))
+    affected = (touched.where(F.col("booking_date").isNotNull() & F.col("vehicle_type").isNotNull()).distinct()
+                       .select("vehicle_type", F.explode(F.sequence("booking_date", F.date_add("booking_date", days)))
+                               .alias("booking_date")).distinct())
+    span = affected.agg(F.min("booking_date").alias("low"), F.max("booking_date").alias("high")).first()
+    bookings = _without(earlier, displaced).unionByName(first).where(
+        F.col("booking_date").between(F.date_sub(F.lit(span.low).cast("date"), days), F.lit(span.high).cast("date")))
+    fences = fare_fences(bookings, days, k, targets=affected)
+    alerts = fare_outliers(bookings.join(affected, ["vehicle_type", "booking_date"], "left_semi"), fences)
+    none = {c: F.lit(None) for c in ("booking_id", "pickup_zone", "fare", "upper_fence")}
+    types = dict(c.split() for c in ALERT_SCHEMA.split(", "))
+    marks = affected.select(*[none.get(c, F.col(c)).cast(types[c]).alias(c) for c in ALERT_COLUMNS], F.lit(False).alias("is_alert"))
+    evaluated = _write(alerts.select(*ALERT_COLUMNS, F.lit(True).alias("is_alert")).unionByName(marks),
+                       f"{state_dir}/alerts", batch_id)
+    known = _before(spark, f"{state_dir}/emitted", ALERT_SCHEMA, batch_id).select(F.col("booking_id").alias("_id"))
+    fresh = evaluated.where("is_alert").select(*ALERT_COLUMNS)
+    _write(fresh.join(known, fresh["booking_id"].eqNullSafe(known["_id"]), "left_anti"), f"{state_dir}/emitted", batch_id)
 
 
 def start_fare_alerts(spark: SparkSession, source: str, state_dir: str, checkpoint: str,
                       files_per_batch: int | None = None, days: int = 28, k: float = 1.5):
     """Consume every line available at ``source``, then stop; rerun to resume."""
-    paths = {"store": f"{state_dir}/store", "alerts": f"{state_dir}/alerts", "emitted": f"{state_dir}/emitted"}
-
     def each(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, paths["store"], paths["alerts"], paths["emitted"], batch_id, days, k)
+        process_batch(spark, batch, state_dir, batch_id, days, k)
 
     writer = read_arrivals(spark, source, files_per_batch).writeStream.foreachBatch(each)
     return run_available(writer, checkpoint)
 
 
 def fare_alerts_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current alerts: those of the alert store whose booking is still stored on that day."""
-    alerts = _read_or_none(spark, f"{state_dir}/alerts")
-    store = _read_or_none(spark, f"{state_dir}/store")
-    if alerts is None or store is None:
-        return spark.createDataFrame([], ALERT_SCHEMA)
-    live = store.select(F.col("booking_id").alias("_id"), F.col("booking_date").alias("_d"))
-    cond = alerts["booking_id"].eqNullSafe(F.col("_id")) & (alerts["booking_date"] == F.col("_d"))
-    return alerts.join(live, cond, "left_semi").select(*ALERT_COLUMNS)
+    """Current alerts: those of the last batch that evaluated their vehicle type and day."""
+    evaluated = read_batches(spark, f"{state_dir}/alerts", EVALUATED_SCHEMA)
+    last = evaluated.groupBy("vehicle_type", "booking_date").agg(F.max("batch_id").alias("batch_id"))
+    return (evaluated.where("is_alert").join(last, ["vehicle_type", "booking_date", "batch_id"], "left_semi")
+                     .select(*ALERT_COLUMNS))
+
 
+def emitted_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every alert as it was first raised, with the batch that raised it: one row per booking."""
+    return read_batches(spark, f"{state_dir}/emitted", ALERT_SCHEMA)

@@ -10,12 +10,14 @@ appends its new rows as one ``arrival_day`` partition, and only the
 stored.
 
 A batch is committed by appending its day to a commit log after its
-partition is written. A restart skips committed days; a day written but
-not committed is written again (dynamic partition overwrite replaces just
-that partition), so no batch is applied twice or skipped. Pending days may
-be merged several per run (``max_days``): taking the first line by (arrival
-day, row_order) over several days, then anti-joining the stored IDs, gives
-the same rows as merging those days one after another.
+partition is written. The newest committed day may still be filling up, so
+each run starts with it: its partition is built again from all of its lines,
+against the IDs stored on earlier days. That also repairs a partition whose
+replacement was interrupted. Earlier days are complete and never read again
+from the raw export, whose scan starts at the newest committed day. Several
+new days may be merged per run (``max_days``): taking the first line by
+(arrival day, row_order) over several days, then anti-joining the stored
+IDs, gives the same rows as merging those days one after another.
 """
 
 from __future__ import annotations
@@ -56,36 +58,35 @@ def stored_table(spark: SparkSession, table_path: str, log_path: str) -> DataFra
 
 def merge_batches(spark: SparkSession, raw: DataFrame, table_path: str, log_path: str,
                   max_days: int | None = None) -> list:
-    """Merge the pending arrival days (at most ``max_days`` of them) and
-    commit them; returns the days merged in this run."""
-    done = set(committed_days(spark, log_path))
+    """Merge the newest committed arrival day again and the days after it (at
+    most ``max_days`` of those), and commit them; returns the days merged."""
+    newest = max(committed_days(spark, log_path), default=None)
+    if newest is not None:
+        raw = raw.where(F.col("ingest_ts") >= F.lit(newest).cast("timestamp_ntz"))
     arrivals = raw.withColumn("arrival_day", F.to_date("ingest_ts"))
-    pending = sorted(r.arrival_day for r in arrivals.select("arrival_day").distinct().collect()
-                     if r.arrival_day not in done)
-    if max_days is not None:
-        pending = pending[:max_days]
-    if not pending:
+    days = sorted(r.arrival_day for r in arrivals.select("arrival_day").distinct().collect())
+    pending = [d for d in days if d != newest][:max_days]
+    merged = [d for d in days if d == newest] + pending
+    if not merged:
         return []
-    last = pending[-1]
-    first = pending[0]
-    chunk = arrivals.where(F.col("arrival_day").between(F.lit(first), F.lit(last)))
-    if done:
-        chunk = chunk.where(~F.col("arrival_day").isin(list(done)))
+    chunk = arrivals.where(F.col("arrival_day") <= F.lit(merged[-1]))
     ids = with_clean_ids(chunk).select("arrival_day", "row_order", *RAW_TEXT_COLUMNS)
     first_lines = keep_first(ids, "booking_id", ["arrival_day", "row_order"])
     stored = stored_table(spark, table_path, log_path)
     if stored is not None:
-        known = stored.select(F.col("booking_id").alias("_id")).distinct()
+        known = stored.where(F.col("arrival_day") < F.lit(merged[0])).select(F.col("booking_id").alias("_id")).distinct()
         first_lines = first_lines.join(known, first_lines["booking_id"].eqNullSafe(known["_id"]), "left_anti")
     rows = add_features(parse_fields(first_lines)).select(*CLEAN_COLUMNS, "arrival_day")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Ranges of days and rows: few files per day, and a busy day still spreads over several tasks.
+    (rows.repartitionByRange("arrival_day", "row_order")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("arrival_day").parquet(table_path))
-    written = (spark.read.parquet(table_path).where(F.col("arrival_day").between(F.lit(first), F.lit(last)))
+    written = (spark.read.parquet(table_path).where(F.col("arrival_day").between(F.lit(merged[0]), F.lit(merged[-1])))
                     .groupBy("arrival_day").agg(F.count("*").alias("rows_inserted")))
-    log = spark.createDataFrame([(d,) for d in pending], "arrival_day date").join(written, "arrival_day", "left")
+    log = spark.createDataFrame([(d,) for d in merged], "arrival_day date").join(written, "arrival_day", "left")
     log.select("arrival_day", F.coalesce("rows_inserted", F.lit(0)).alias("rows_inserted")) \
        .coalesce(1).write.mode("append").json(log_path)
-    return pending
+    return merged
 
 
 def merged_table(spark: SparkSession, table_path: str, log_path: str) -> DataFrame:

@@ -6,9 +6,11 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from ridelens.sources.tables import RAW_TEXT_COLUMNS
-from ridelens.streaming import live_demand
+from ridelens.streaming import fare_alerts, incremental_merge, live_demand
 
 
 def _line(row_order, ingest, booking_id, zone, status="Completed", time="10:15:00"):
@@ -56,3 +58,90 @@ def test_earlier_lines_in_later_batches_replace_the_counted_line(spark):
     expected = [("A", 10, 2, 1, 1), ("B", 10, 1, 1, 0)]
     assert _run(spark, folder, 1) == expected
     assert _run(spark, folder, None) == expected
+
+
+def _fares(spark, lines):
+    schema = ", ".join(["row_order bigint", "ingest_ts timestamp_ntz", *(f"{c} string" for c in RAW_TEXT_COLUMNS)])
+    names = ["row_order", "ingest_ts", *RAW_TEXT_COLUMNS]
+    return spark.createDataFrame([tuple(line[n] for n in names) for line in lines], schema)
+
+
+def _fare_line(row_order, booking_id, day, fare):
+    return {**_line(row_order, t(10, 0), booking_id, "A"), "booking_date": f"2024-03-{day:02d}", "fare": str(fare)}
+
+
+FARE_BATCHES = [
+    [_fare_line(100 + i, f"R{i}", 1 + i % 4, 100 + i) for i in range(12)] + [_fare_line(150, "HIGH", 6, 900), _fare_line(151, "MID", 6, 150)],
+    [_fare_line(200 + i, f"L{i}", 1, 800 + 9 * i) for i in range(20)],      # late fares raise the fence: MID's alert goes
+    [_fare_line(5, "HIGH", 9, 5000), _fare_line(300, "MID", 7, 9999)],      # HIGH's true first line moves it to another day
+    [_fare_line(6, "R0", 20, 120)],
+]
+
+
+def _current(spark, state):
+    return sorted(map(tuple, fare_alerts.fare_alerts_result(spark, state).collect()))
+
+
+def test_fare_alerts_do_not_depend_on_batches_or_stops(spark, monkeypatch):
+    state, whole = tempfile.mkdtemp(prefix="fares-"), tempfile.mkdtemp(prefix="fares-")
+    fare_alerts.process_batch(spark, _fares(spark, sum(FARE_BATCHES, [])), whole, 0)
+    write = fare_alerts._write
+    for number, lines in enumerate(FARE_BATCHES):
+        for stop in range(4 * (number == 2)):  # stop before each write in turn, and replay the batch
+            left = iter(range(stop))
+
+            def failing(df, path, batch_id, left=left):
+                if next(left, None) is None:
+                    raise InterruptedError
+                return write(df, path, batch_id)
+
+            monkeypatch.setattr(fare_alerts, "_write", failing)
+            with pytest.raises(InterruptedError):
+                fare_alerts.process_batch(spark, _fares(spark, lines), state, number)
+            monkeypatch.setattr(fare_alerts, "_write", write)
+        fare_alerts.process_batch(spark, _fares(spark, lines), state, number)
+        if number == 0:
+            assert [row[0] for row in _current(spark, state)] == ["HIGH", "MID"]
+    assert _current(spark, state) == _current(spark, whole)
+    assert [row[:2] for row in _current(spark, state)] == [("HIGH", dt.date(2024, 3, 9))]
+    raised = [r.booking_id for r in fare_alerts.emitted_alerts(spark, state).collect()]
+    assert len(raised) == len(set(raised)) and {"HIGH", "MID"} <= set(raised)
+
+
+def test_merge_takes_lines_that_arrive_later_on_a_committed_day(spark):
+    def day(d, hour):
+        return dt.datetime(2024, 3, d, hour)
+
+    noon = [_line(1, day(5, 9), "RB1", "A"), _line(4, day(5, 11), "RB2", "A"), _line(9, day(6, 10), "RB3", "A")]
+    night = [_line(7, day(6, 20), "RB3", "B"), _line(8, day(6, 21), "RB4", "A"), _line(2, day(6, 22), "RB1", "C"),
+             _line(11, day(7, 1), "RB5", "A")]
+
+    def merged(*runs, **options):
+        work = tempfile.mkdtemp(prefix="merge-")
+        for lines in runs:
+            incremental_merge.merge_batches(spark, _fares(spark, lines), f"{work}/table", f"{work}/log", **options)
+        return sorted((r.booking_id, r.row_order) for r in
+                      incremental_merge.merged_table(spark, f"{work}/table", f"{work}/log").collect())
+
+    want = [("RB1", 1), ("RB2", 4), ("RB3", 7), ("RB4", 8), ("RB5", 11)]
+    assert merged(noon + night) == want
+    assert merged(noon, noon + night) == want
+    assert merged(noon, noon + night, noon + night) == want
+    assert merged(*[noon + night] * 3, max_days=1) == want
+
+
+def test_merge_repeats_a_day_that_was_written_but_not_committed(spark, monkeypatch):
+    lines = [_line(i, dt.datetime(2024, 3, 1 + i % 3, 8), f"RB{i % 5}", "A") for i in range(12)]
+    work = tempfile.mkdtemp(prefix="merge-")
+    paths = f"{work}/table", f"{work}/log"
+    incremental_merge.merge_batches(spark, _fares(spark, lines), *paths, max_days=1)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(DataFrameWriter, "json", lambda *args, **kwargs: (_ for _ in ()).throw(InterruptedError()))
+        with pytest.raises(InterruptedError):
+            incremental_merge.merge_batches(spark, _fares(spark, lines), *paths, max_days=1)
+    for _ in range(3):
+        incremental_merge.merge_batches(spark, _fares(spark, lines), *paths, max_days=1)
+    once = tempfile.mkdtemp(prefix="merge-")
+    incremental_merge.merge_batches(spark, _fares(spark, lines), f"{once}/table", f"{once}/log")
+    whole = incremental_merge.merged_table(spark, f"{once}/table", f"{once}/log")
+    assert sorted(map(tuple, incremental_merge.merged_table(spark, *paths).collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
