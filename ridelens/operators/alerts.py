@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.operators.joins import broadcast_if_small
 
 ALERT_COLUMNS = ("booking_id", "booking_date", "vehicle_type", "pickup_zone", "fare", "upper_fence")
 
@@ -27,7 +26,7 @@ def fare_fences(clean: DataFrame, days: int = 28, k: float = 1.5, targets: DataF
                                                                F.date_add("booking_date", days))).alias("target"),
                           "fare", "_c")
     if targets is not None:
-        t = broadcast_if_small(targets.select("vehicle_type", F.col("booking_date").alias("target")).distinct())
+        t = targets.select("vehicle_type", F.col("booking_date").alias("target")).distinct()
         fanned = fanned.join(t, ["vehicle_type", "target"], "left_semi")
     q = fanned.groupBy("vehicle_type", "target").agg(
         F.percentile("fare", F.array(F.lit(0.25), F.lit(0.75)), F.col("_c")).alias("_q"))

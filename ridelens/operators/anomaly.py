@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ridelens.operators.distributions import histogram
 from ridelens.operators.ranking import global_index
+from ridelens.session import scratch_path
 
 FEATURES = ("fare", "distance_km", "hour_of_day")
 Z_NAMES = ("z_fare", "z_distance", "z_hour")
@@ -70,15 +71,22 @@ def exact_quantile(df: DataFrame, col: str, p: float) -> DataFrame:
     lo, hi = math.floor(pos), math.ceil(pos)
     frac = pos - lo
     idx = global_index(vals, [F.col("v")], "i").where(F.col("i").isin(lo, hi))
-    return idx.agg((F.max(F.when(F.col("i") == lo, F.col("v"))) * (1 - frac)
-                    + F.max(F.when(F.col("i") == hi, F.col("v"))) * frac).alias("q"))
+    low, high = (F.max(F.when(F.col("i") == i, F.col("v"))) for i in (lo, hi))
+    # Between equal values there is nothing to interpolate, and rounding must not move the result off them.
+    return idx.agg(F.when(low == high, low).otherwise(low * (1 - frac) + high * frac).alias("q"))
 
 
 def flag_anomalies(scored: DataFrame, contamination: float = 0.02, approx: bool = False,
                    accuracy: int = 10000) -> DataFrame:
     """anomaly_flag −1 where the score is strictly below its contamination
     quantile, else 1. ``approx=True`` uses an approximate quantile whose rank
-    error is at most about n / ``accuracy``."""
+    error is at most about n / ``accuracy``.
+
+    The scored rows are stored first: finding the threshold reads them several
+    times, and scoring is the costly part."""
+    path = scratch_path(scored.sparkSession, "scores")
+    scored.write.parquet(path)
+    scored = scored.sparkSession.read.parquet(path)
     if approx:
         thr = scored.agg(F.percentile_approx("anomaly_score", contamination, accuracy).alias("q"))
     else:

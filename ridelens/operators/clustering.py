@@ -10,8 +10,7 @@ great-circle distance, exact, on the DataFrame API.
    haversine distance <= eps, finds all neighbour pairs exactly.
 3. A point is core when the weights of its neighbours (itself included)
    reach ``min_samples``.
-4. Connected components of the core-to-core edges come from iterative
-   min-label propagation with pointer jumping, checkpointed every round.
+4. Connected components of the core-to-core edges join the cores to clusters.
 5. Clusters are numbered 0, 1, ... by the smallest ``row_order`` among their
    cores; a border point takes the smallest adjacent cluster number.
 """
@@ -22,13 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.geo import EARTH_RADIUS_KM, haversine_km
-from ridelens.operators.joins import broadcast_if_small
+from ridelens.operators.components import connected_components
 from ridelens.operators.metrics import top_k
 from ridelens.operators.ranking import global_index
 from ridelens.session import checkpoint_root
 
-MAX_ROUNDS = 64
-
 
 def _points(rows: DataFrame) -> DataFrame:
     return (rows.groupBy(F.col("pickup_lat").alias("lat"), F.col("pickup_lon").alias("lon"))
@@ -66,30 +63,6 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every node with the smallest node id of its component.
-
-    ``nodes(id)``, ``edges(a, b)`` undirected. Each round takes the smallest
-    label among a node and its neighbours, then jumps to the label's label.
-    Raises if ``max_rounds`` rounds do not reach a fixed point."""
-    sym = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    sym = _checkpointed(sym.where(F.col("a") != F.col("b")).distinct())
-    labels = _checkpointed(nodes.select(F.col("id"), F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        via = (sym.join(labels.withColumnRenamed("id", "b"), "b")
-                  .groupBy(F.col("a").alias("id")).agg(F.min("label").alias("nl")))
-        step = (labels.join(via, "id", "left")
-                      .select("id", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jump = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.id"), "left").select(
-            F.col("s.id").alias("id"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
-        new = _checkpointed(jump)
-        changed = new.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
 def dbscan(located: DataFrame, eps_km: float = 1.0, min_samples: int = 50) -> DataFrame:
     """Cluster label (``-1`` for noise) and core flag per located booking.
 
@@ -106,7 +79,9 @@ def dbscan(located: DataFrame, eps_km: float = 1.0, min_samples: int = 50) -> Da
     core_ids = cores.withColumnRenamed("id", "a")
     core_edges = (pairs.join(core_ids, "a", "left_semi")
                        .join(core_ids.withColumnRenamed("a", "b"), "b", "left_semi").select("a", "b"))
-    comp = connected_components(cores, core_edges)
+    # A core without another core nearby is a component of its own.
+    comp = cores.join(connected_components(core_edges).withColumnRenamed("node", "id"), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("label"))
     # The component label is its smallest core row_order; number them 0, 1, ...
     numbered = global_index(comp.select("label").distinct(), [F.col("label")], "cluster")
     core_cluster = comp.join(numbered, "label").select(F.col("id").alias("pid"), "cluster")
@@ -117,7 +92,7 @@ def dbscan(located: DataFrame, eps_km: float = 1.0, min_samples: int = 50) -> Da
                    .select("lat", "lon", "is_core",
                            F.when(F.col("is_core"), F.col("cluster"))
                             .otherwise(F.coalesce(F.col("border_cluster"), F.lit(-1))).cast("bigint").alias("cluster")))
-    labelled = broadcast_if_small(_checkpointed(labelled))
+    labelled = _checkpointed(labelled)
     out = rows.join(labelled, (rows["pickup_lat"] == labelled["lat"]) & (rows["pickup_lon"] == labelled["lon"]))
     return out.select("booking_id", "cluster", "is_core")
 

@@ -15,7 +15,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.operators.joins import broadcast_if_small
 
 
 def _edges(lo, hi, bins):
@@ -52,7 +51,7 @@ def histogram(values: DataFrame, group_cols, bins_col: str | int, value_col: str
         "_hi": F.when(same, F.col("_max") + 0.5).otherwise(F.col("_max")),
         "_nb": nb.cast("int"),
     }).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_nb").cast("double"))
-    ext = broadcast_if_small(ext)
+    ext = ext
     v = F.col(value_col)
     guess = F.floor((v - F.col("_lo")) / F.col("_w"))
     last = F.col("_nb") - 1
@@ -83,7 +82,7 @@ def fare_distance_histograms(df: DataFrame, by: str = "vehicle_type", q: float =
     long = _long(df.where(F.col(by).isNotNull()), measures, by)
     counts = long.groupBy("measure", by, "value").agg(F.count("*").alias("_c"))
     p = counts.groupBy("measure", by).agg(F.percentile("value", F.lit(q), F.col("_c")).alias("_p"))
-    kept = long.join(broadcast_if_small(p), ["measure", by]).where(F.col("value") < F.col("_p"))
+    kept = long.join(p, ["measure", by]).where(F.col("value") < F.col("_p"))
     return histogram(kept.select("measure", by, "value"), ["measure", by], bins)
 
 
@@ -98,7 +97,7 @@ def fare_box_stats(df: DataFrame, by: str = "vehicle_type", k: float = 1.5) -> D
                  F.col("_q")[2].alias("q3"))
     q = q.withColumns({"_lf": F.col("q1") - k * (F.col("q3") - F.col("q1")),
                        "_uf": F.col("q3") + k * (F.col("q3") - F.col("q1"))})
-    j = counts.join(broadcast_if_small(q.select(by, "_lf", "_uf")), by)
+    j = counts.join(q.select(by, "_lf", "_uf"), by)
     inside = (F.col("fare") >= F.col("_lf")) & (F.col("fare") <= F.col("_uf"))
     w = j.groupBy(by).agg(F.min(F.when(inside, F.col("fare"))).alias("lower_whisker"),
                           F.max(F.when(inside, F.col("fare"))).alias("upper_whisker"),

@@ -7,10 +7,12 @@ are fitted in parallel and a group never exceeds the number of days.
 
 The forecasting model is a piecewise-linear trend multiplied by
 (1 + yearly + weekly Fourier seasonality), fitted by alternating ridge
-regressions (trend given seasonality, seasonality given trend) with a
-ridge penalty on changepoint slopes in place of a sparsity prior. The 80%
-band is the fitted value plus the 10th and 90th percentiles of the
-training residuals.
+regressions (trend given seasonality, seasonality given trend). Every
+coefficient has a normal prior in units of the zone's mean demand, and the
+noise around the fit decides how much a prior counts: a quiet zone with a few
+bookings a day stays near its mean, a busy one follows its seasons. Daily
+counts are skewed, so the forecast is the fitted value plus the median
+residual; the 80% band adds the 10th and 90th percentiles instead.
 """
 
 from __future__ import annotations
@@ -20,7 +22,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.operators.joins import broadcast_if_small
 
 FORECAST_SCHEMA = "zone string, ds date, yhat double, yhat_lower double, yhat_upper double"
 
@@ -34,7 +35,7 @@ def zone_daily_series(clean: DataFrame) -> DataFrame:
 
 def eligible_series(series: DataFrame, zones: DataFrame, min_days: int = 30) -> DataFrame:
     """Series rows of the given zones that have at least ``min_days`` dates."""
-    z = broadcast_if_small(zones.select(F.col("pickup_zone").alias("zone")).distinct())
+    z = zones.select(F.col("pickup_zone").alias("zone")).distinct()
     s = series.join(z, "zone", "left_semi")
     w = Window.partitionBy("zone")
     return s.withColumn("_days", F.count("*").over(w)).where(F.col("_days") >= min_days).drop("_days")
@@ -86,65 +87,59 @@ def _fourier(t_days: np.ndarray, period: float, order: int) -> np.ndarray:
     return np.hstack([np.sin(ang), np.cos(ang)])
 
 
-def _ridge(x: np.ndarray, y: np.ndarray, penalty: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-    w = np.ones(len(y)) if weights is None else weights
-    xw = x * w[:, None]
-    a = x.T @ xw + np.diag(penalty)
-    return np.linalg.solve(a, xw.T @ y)
+def _ridge(x: np.ndarray, y: np.ndarray, penalty: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    xw = x * weights[:, None]
+    return np.linalg.solve(x.T @ xw + np.diag(penalty), xw.T @ y)
+
+
+def _away_from_zero(x: np.ndarray) -> np.ndarray:
+    return np.where(np.abs(x) < 1e-3, 1e-3, x)
 
 
 def fit_forecast(history: pd.DataFrame, future_ds: pd.Series, n_changepoints: int = 25,
-                 changepoint_range: float = 0.8, changepoint_prior: float = 0.1,
-                 yearly_order: int = 10, weekly_order: int = 3, interval: float = 0.8,
-                 iterations: int = 8) -> pd.DataFrame:
+                 changepoint_range: float = 0.8, changepoint_prior: float = 0.1, slope_prior: float = 0.03,
+                 yearly_order: int = 10, yearly_prior: float = 0.03, weekly_order: int = 3, weekly_prior: float = 0.05,
+                 interval: float = 0.8, iterations: int = 6) -> pd.DataFrame:
     """Fit one series (``ds``, ``y``) and predict on ``future_ds``.
 
     Returns ``ds, yhat, yhat_lower, yhat_upper``. Pure NumPy on one zone's
-    daily rows."""
+    daily rows. Yearly terms of order k have a k-th of ``yearly_prior``."""
     h = history.sort_values("ds")
     ds0 = pd.Timestamp(h["ds"].iloc[0])
     days = (pd.to_datetime(h["ds"]) - ds0).dt.days.to_numpy(dtype=float)
     y = h["y"].to_numpy(dtype=float)
     span = max(days[-1], 1.0)
-    scale = max(np.abs(y).max(), 1.0)
+    scale = max(np.abs(y).mean(), 1e-9)
     ys = y / scale
     t = days / span
-    ncp = min(n_changepoints, max(0, int(np.floor(len(t) * changepoint_range)) - 1))
-    cps = np.quantile(t[: max(1, int(np.ceil(len(t) * changepoint_range)))], np.linspace(0, 1, ncp + 2)[1:-1]) \
-        if ncp > 0 else np.array([])
+    early = t[: max(1, int(np.ceil(len(t) * changepoint_range)))]
+    changes = np.quantile(early, np.linspace(0, 1, min(n_changepoints, len(early) - 1) + 2)[1:-1])
 
     def trend_design(tt):
-        cols = [np.ones_like(tt), tt] + [np.maximum(tt - c, 0.0) for c in cps]
-        return np.column_stack(cols)
+        return np.column_stack([np.ones_like(tt), tt - 0.5] + [np.maximum(tt - c, 0.0) for c in changes])
 
     def season_design(dd):
         return np.hstack([_fourier(dd, 365.25, yearly_order), _fourier(dd, 7.0, weekly_order)])
 
-    xt = trend_design(t)
-    xs = season_design(days)
-    pen_t = np.concatenate([[1e-6, 1e-6], np.full(len(cps), 1.0 / (2 * changepoint_prior ** 2) * 1e-2)])
-    pen_s = np.concatenate([np.full(2 * yearly_order, 1.0), np.full(2 * weekly_order, 1e-2)])
-    season = np.zeros(len(ys))
+    xt, xs = trend_design(t), season_design(days)
+    trend_penalty = np.concatenate([[1e-6, slope_prior ** -2], np.full(len(changes), changepoint_prior ** -2)])
+    season_penalty = np.concatenate([np.tile((np.arange(1, yearly_order + 1) / yearly_prior) ** 2, 2),
+                                     np.full(2 * weekly_order, weekly_prior ** -2)])
     beta_s = np.zeros(xs.shape[1])
-    beta_t = _ridge(xt, ys, pen_t)
+    noise = max(ys.var(), 1e-6)
     for _ in range(iterations):
-        g = xt @ beta_t
-        g_safe = np.where(np.abs(g) < 1e-9, 1e-9, g)
-        beta_s = _ridge(xs, ys / g_safe - 1.0, pen_s, weights=g_safe ** 2)
-        season = xs @ beta_s
-        m = 1.0 + season
-        m_safe = np.where(np.abs(m) < 1e-9, 1e-9, m)
-        beta_t = _ridge(xt, ys / m_safe, pen_t, weights=m_safe ** 2)
-    fitted = (xt @ beta_t) * (1.0 + xs @ beta_s)
-    resid = ys - fitted
-    lo_q, hi_q = (1 - interval) / 2, 1 - (1 - interval) / 2
-    r_lo = min(float(np.quantile(resid, lo_q)), 0.0)
-    r_hi = max(float(np.quantile(resid, hi_q)), 0.0)
+        season = _away_from_zero(1.0 + xs @ beta_s)
+        beta_t = _ridge(xt, ys / season, noise * trend_penalty, season ** 2)
+        trend = _away_from_zero(xt @ beta_t)
+        beta_s = _ridge(xs, ys / trend - 1.0, noise * season_penalty, trend ** 2)
+        noise = max(np.mean((ys - trend * (1.0 + xs @ beta_s)) ** 2), 1e-6)
+    resid = ys - (xt @ beta_t) * (1.0 + xs @ beta_s)
+    low, middle, high = np.quantile(resid, [(1 - interval) / 2, 0.5, (1 + interval) / 2])
     fd = pd.to_datetime(pd.Series(future_ds))
     fdays = (fd - ds0).dt.days.to_numpy(dtype=float)
     pred = (trend_design(fdays / span) @ beta_t) * (1.0 + season_design(fdays) @ beta_s)
-    return pd.DataFrame({"ds": fd.dt.date.to_numpy(), "yhat": pred * scale,
-                         "yhat_lower": (pred + r_lo) * scale, "yhat_upper": (pred + r_hi) * scale})
+    return pd.DataFrame({"ds": fd.dt.date.to_numpy(), "yhat": (pred + middle) * scale,
+                         "yhat_lower": (pred + low) * scale, "yhat_upper": (pred + high) * scale})
 
 
 def forecast_demand(series: DataFrame, frame: DataFrame, **params) -> DataFrame:
@@ -164,3 +159,32 @@ def forecast_demand(series: DataFrame, frame: DataFrame, **params) -> DataFrame:
         return out
 
     return tagged.groupBy("zone").applyInPandas(run, FORECAST_SCHEMA)
+
+
+def holdout_error(series: DataFrame, days: int = 30, min_days: int = 30, **params) -> DataFrame:
+    """Per zone, the forecast's error on its last ``days`` observed dates when fitted without them.
+
+    Beside the mean absolute error stand that of the mean of the earlier dates,
+    and the share of held-out dates inside the band. A zone with fewer than
+    ``min_days`` earlier dates has no forecast, so only the mean's error."""
+    schema = ("zone string, train_days bigint, holdout_start date, mae double, baseline_mae double, "
+              "band_coverage double")
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        h = pdf.sort_values("ds")
+        train, held = h.iloc[:-days], h.iloc[-days:]
+        y = held["y"].to_numpy(dtype=float)
+        mae = baseline = coverage = None
+        if len(train):
+            baseline = float(np.abs(y - train["y"].mean()).mean())
+        if len(train) >= min_days:
+            f = fit_forecast(train, held["ds"].reset_index(drop=True), **params)
+            mae = float(np.abs(y - f["yhat"].to_numpy()).mean())
+            coverage = float(((f["yhat_lower"].to_numpy() <= y) & (y <= f["yhat_upper"].to_numpy())).mean())
+        return pd.DataFrame({"zone": [h["zone"].iloc[0]], "train_days": [len(train)], "holdout_start": [held["ds"].iloc[0]],
+                             "mae": [mae], "baseline_mae": [baseline], "band_coverage": [coverage]}).astype(
+                                 {"mae": float, "baseline_mae": float, "band_coverage": float})
+
+    found = series.select("zone", "ds", F.col("y").cast("double").alias("y")).groupBy("zone").applyInPandas(run, schema)
+    measures = ("mae", "baseline_mae", "band_coverage")
+    return found.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) if c in measures else F.col(c) for c in found.columns])

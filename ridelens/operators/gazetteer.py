@@ -2,7 +2,7 @@
 candidates, cache extension and attaching coordinates to bookings.
 
 The cache holds one entry per place name and is small next to the bookings,
-so it is broadcast after a size check; the bookings are never shuffled to
+so Spark broadcasts it by its measured size; the bookings are never shuffled to
 attach coordinates.
 """
 
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.geo import deviation_pct, haversine_km
-from ridelens.operators.joins import broadcast_if_small
 
 # Service area used to prefer a geocoder match: latitude and longitude
 # bounds in degrees, inclusive.
@@ -40,7 +39,7 @@ def distinct_locations(bookings: DataFrame) -> DataFrame:
 def uncached_locations(bookings: DataFrame, cache: DataFrame) -> DataFrame:
     """Names used by bookings that the cache never looked up (a cached failure counts)."""
     return distinct_locations(bookings).join(
-        broadcast_if_small(cache.select("location")), "location", "left_anti")
+        cache.select("location"), "location", "left_anti")
 
 
 def in_box(lat, lon, box=SERVICE_BOX):
@@ -65,7 +64,7 @@ def resolve_locations(names: DataFrame, candidates: DataFrame, box=SERVICE_BOX)
 def extend_gazetteer(cache: DataFrame, resolved: DataFrame) -> DataFrame:
     """The cache plus newly resolved names (failures included); existing entries stay."""
     old = cache.select("location", "lat", "lon", F.lit(False).alias("is_new"))
-    new = (resolved.join(broadcast_if_small(cache.select("location")), "location", "left_anti")
+    new = (resolved.join(cache.select("location"), "location", "left_anti")
                    .select("location", "lat", "lon", F.lit(True).alias("is_new")))
     return old.unionByName(new)
 
@@ -76,7 +75,7 @@ def attach_coords(bookings: DataFrame, cache: DataFrame) -> DataFrame:
     are dropped first, so the operator can be rerun on its own output; the
     row count never changes."""
     base = bookings.drop(*[c for c in COORD_COLUMNS if c in bookings.columns])
-    coords = broadcast_if_small(cache.select("location", "lat", "lon"))
+    coords = cache.select("location", "lat", "lon")
     pick = coords.select(F.col("location").alias("_pz"), F.col("lat").alias("pickup_lat"),
                          F.col("lon").alias("pickup_lon"))
     drop = coords.select(F.col("location").alias("_dz"), F.col("lat").alias("drop_lat"),
@@ -93,7 +92,7 @@ def geocode_coverage(bookings: DataFrame, cache: DataFrame) -> DataFrame:
     """Cache entries and resolved entries; bookings whose pickup has coordinates."""
     names = cache.agg(F.count("*").alias("n_names"),
                       F.count_if(F.col("resolved")).alias("n_resolved"))
-    resolved = broadcast_if_small(cache.where("resolved").select(F.col("location").alias("_loc")))
+    resolved = cache.where("resolved").select(F.col("location").alias("_loc"))
     flagged = bookings.select("pickup_zone").join(
         resolved, F.col("pickup_zone") == F.col("_loc"), "left")
     located = flagged.agg(F.count("*").alias("n_bookings"),

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ridelens.functions.geo import HEX_EDGE_KM, HEX_ORIGIN, hex_axial, hex_cell_id, hex_centre, hex_ring
 from ridelens.functions.outcomes import is_cancelled
 from ridelens.functions.text import hour_label
-from ridelens.operators.joins import broadcast_if_small
 from ridelens.operators.metrics import top_k
 
 
@@ -180,6 +179,6 @@ def top_zone_bookings(clean: DataFrame, k: int | None = 5) -> DataFrame:
         zones = counts.withColumn("zone_rank", F.row_number().over(Window.orderBy(*order)))
     else:
         zones = top_k(counts, k, order, "zone_rank")
-    zones = broadcast_if_small(zones.select("pickup_zone", F.col("zone_rank").cast("int")))
+    zones = zones.select("pickup_zone", F.col("zone_rank").cast("int"))
     return clean.join(zones, "pickup_zone").select("booking_id", "pickup_zone", "booking_date",
                                                                 "zone_rank")

@@ -11,18 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelens.session import scratch_path
+
 
 def global_index(df: DataFrame, order, name: str = "index", partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 0, 1, 2, ... following ``order`` (which must be total)."""
+    """Add ``name`` = 0, 1, 2, ... following ``order`` (which must be total).
+
+    The numbered partitions are stored once. Positions and partition sizes are
+    then read from the same copy, so they agree even if Spark would range-partition
+    the rows differently when it computes them a second time."""
+    spark = df.sparkSession
     order = list(order)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or spark.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
     # monotonically_increasing_id() is (partition id << 33) + position in the partition.
-    tagged = tagged.withColumn("_pos", F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    sizes = tagged.groupBy("_pid").agg(F.count("*").alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                              F.lit(0)))
-    out = tagged.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
-    return out.withColumn(name, F.col("_offset") + F.col("_pos")).drop("_pid", "_mono", "_pos", "_offset")
+    path = scratch_path(spark, "numbered-rows")
+    ranged.withColumn("_mono", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path).withColumn("_pid", F.shiftright("_mono", 33))
+    sizes = stored.groupBy("_pid").agg(F.count("*").alias("_size"))
+    offsets = sizes.select("_pid", F.coalesce(
+        F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    position = F.col("_mono") - F.shiftleft("_pid", 33)
+    return stored.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_offset") + position).drop("_pid", "_mono", "_offset")

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.outcomes import is_cancelled, is_completed
 from ridelens.operators.cleaning import parse_fields, with_clean_ids
-from ridelens.operators.joins import broadcast_if_small
 from ridelens.streaming.common import booking_ts, read_arrivals, read_batches, run_available
 
 LATENESS_SECONDS = 2 * 3600
@@ -78,7 +77,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, winners_path: str, outp
     best = first_lines(demand_lines(batch, max_late_seconds)).persist()
     try:
         earlier = read_batches(spark, winners_path, LINE_SCHEMA).where(F.col("batch_id") < batch_id)
-        ids = broadcast_if_small(best.select("booking_id"))
+        ids = best.select("booking_id")
         previous = first_lines(earlier.join(ids, "booking_id", "left_semi").select(*LINE_COLUMNS))
         p = previous.select(*[F.col(c).alias(f"p_{c}") for c in LINE_COLUMNS])
         j = best.join(p, best["booking_id"] == p["p_booking_id"], "left")
