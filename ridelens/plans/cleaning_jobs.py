@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelens.operators import cleaning, quality
 from ridelens.plans import inputs
 from ridelens.plans.sqltext import clean_id, over_clean
-from ridelens.sources.tables import write_table
+from ridelens.sources.tables import write_version
 
 
 def clean_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,14 +50,10 @@ def filter_domains(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.filter_domains(inputs.clean(spark, base_dir))
 
 
-def run_cleaning_stage(spark: SparkSession, base_dir: str, clean_path: str,
-                       fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Write the clean table (replacing the previous one) and return the
-    quality reports, each computed from the written table."""
-    write_table(inputs.clean(spark, base_dir), clean_path, fmt,
-                partition_by=("month",) if fmt == "parquet" else None)
-    stored = spark.read.format(fmt).load(clean_path) if fmt == "parquet" else \
-        spark.read.option("header", True).option("escape", '"').csv(clean_path)
+def run_cleaning_stage(spark: SparkSession, base_dir: str, clean_path: str) -> dict[str, DataFrame]:
+    """Write the clean table as its next version and return the quality
+    reports, each computed from the written table."""
+    stored = spark.read.parquet(write_version(inputs.clean(spark, base_dir), clean_path, partition_by=("month",)))
     return {
         "duplicate_report": cleaning.duplicate_report(inputs.raw_bookings(spark, base_dir)),
         "kpi_drift": quality.kpi_drift(stored),

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from ridelens.operators import gazetteer as gz
 from ridelens.operators import geo
+from ridelens.operators.ranking import global_index
 from ridelens.plans import inputs
 from ridelens.plans.sqltext import CURRENT_GAZETTEER_CTE, haversine, over_clean, over_located
-from ridelens.sources.tables import write_table
+from ridelens.sources.tables import read_gazetteer_lines, read_newest, table_versions, write_version
 
 GEO_COLUMNS = ["booking_id", *gz.COORD_COLUMNS]
 
@@ -52,27 +53,30 @@ def geocode_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
     return gz.attach_coords(inputs.clean(spark, base_dir), extended).select(*GEO_COLUMNS)
 
 
-def run_geocoding_stage(spark: SparkSession, base_dir: str, clean_path: str, gazetteer_path: str,
-                        fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Resolve uncached names, write the extended cache, rewrite the clean
+def run_geocoding_stage(spark: SparkSession, base_dir: str, clean_path: str, gazetteer_path: str) -> dict[str, DataFrame]:
+    """Resolve uncached names, store the extended cache, rewrite the clean
     table with coordinates, and return the coverage and drift reports.
 
-    The cache is written before the bookings, so a rerun after a stop finds
-    the names already resolved and resolves only those still missing. The
-    clean table is read from ``clean_path`` and written to a new folder
-    beside it, never onto the path being read."""
-    extended = extend_gazetteer(spark, base_dir)
-    cache_lines = extended.select("location", "lat", "lon")
-    write_table(cache_lines, gazetteer_path, fmt)
-    cache = spark.read.format(fmt).load(gazetteer_path).withColumn(
-        "resolved", F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    stored = spark.read.format(fmt).load(clean_path)
-    out_path = clean_path.rstrip("/") + "_geocoded"
-    write_table(gz.attach_coords(stored, cache), out_path, fmt)
-    located = spark.read.format(fmt).load(out_path)
+    Both tables are kept in versions. The cache starts from the newest version
+    that an earlier run stored, and is stored before the bookings: a rerun, or
+    one after a stop, resolves only names that are still missing."""
+    stored = read_newest(spark, clean_path)
+    cache = cached_places(spark, base_dir, gazetteer_path)
+    names = gz.uncached_locations(stored, cache)
+    resolved = gz.resolve_locations(names, inputs.candidates(spark, base_dir))
+    lines = global_index(gz.extend_gazetteer(cache, resolved), ["is_new", "location"], "cached_seq")
+    write_version(lines.select("location", "lat", "lon", "cached_seq"), gazetteer_path)
+    cache = cached_places(spark, base_dir, gazetteer_path)
+    write_version(gz.attach_coords(stored, cache), clean_path)
+    located = read_newest(spark, clean_path)
     return {"geocode_coverage": gz.geocode_coverage(located, cache),
-            "distance_drift_summary": gz.distance_drift_summary(located),
-            "clean_path": out_path}
+            "distance_drift_summary": gz.distance_drift_summary(located)}
+
+
+def cached_places(spark: SparkSession, base_dir: str, gazetteer_path: str) -> DataFrame:
+    """The coordinate cache that geocoding last stored, or else the delivered one."""
+    versions = table_versions(spark, gazetteer_path)
+    return gz.current_gazetteer(read_gazetteer_lines(spark, versions[-1])) if versions else inputs.gazetteer(spark, base_dir)
 
 
 def distance_drift_summary(spark: SparkSession, base_dir: str) -> DataFrame:

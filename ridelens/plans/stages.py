@@ -5,15 +5,15 @@ The cleaning stage writes the clean table once; every later stage reads that
 stored table instead of re-running the cleaning plan, and writes each result
 table to its own folder under the run's output folder::
 
-    <out>/clean_bookings             clean table, partitioned by month
-    <out>/clean_bookings_geocoded    the same rows with coordinates
-    <out>/gazetteer                  coordinate cache after geocoding
+    <out>/clean_bookings             clean table, a new version each time a stage adds to it
+    <out>/gazetteer                  coordinate cache after geocoding, in versions
     <out>/<stage>/<table>            one folder per result table
     <out>/report.md                  the stakeholder report
 
-Stages that need coordinates attach them from the cache themselves (a
-broadcast lookup of a size-checked cache), so they also run when geocoding
-was skipped.
+Cleaning starts the clean table anew, geocoding adds coordinates and modelling
+adds the anomaly columns. Every stage reads the newest version, so none of them
+works on bookings older than the last cleaning. Stages that need coordinates
+attach them from the cache themselves and also run when geocoding was skipped.
 """
 
 from __future__ import annotations
@@ -29,14 +29,13 @@ from ridelens.operators import (anomaly, clustering, distributions, forecast, ga
                                 metrics, quality)
 from ridelens.plans import inputs
 from ridelens.plans.cleaning_jobs import run_cleaning_stage
-from ridelens.plans.geo_jobs import run_geocoding_stage
+from ridelens.plans.geo_jobs import cached_places, run_geocoding_stage
 from ridelens.session import scratch_path
-from ridelens.sources.tables import write_table
+from ridelens.sources.tables import read_newest, write_table, write_version
 
 STAGES = ("cleaning", "geocoding", "exploration", "mapping", "modelling", "reporting")
 
 CLEAN_DIR = "clean_bookings"
-GEOCODED_DIR = CLEAN_DIR + "_geocoded"
 GAZETTEER_DIR = "gazetteer"
 REPORT_FILE = "report.md"
 
@@ -65,27 +64,17 @@ def write_outputs(spark: SparkSession, stage: str, tables: dict[str, DataFrame],
 
 
 def stored_bookings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest stored clean table of a run: geocoded if present, else plain."""
-    for name in (GEOCODED_DIR, CLEAN_DIR):
-        path = os.path.join(out_dir, name)
-        if _exists(spark, path):
-            return spark.read.parquet(path)
-    raise FileNotFoundError(f"no clean booking table under {out_dir}; run the cleaning stage first")
-
-
-def stored_cache(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """The run's extended coordinate cache if geocoding wrote one, else the input cache."""
-    path = os.path.join(out_dir, GAZETTEER_DIR)
-    if _exists(spark, path):
-        return spark.read.parquet(path).withColumn(
-            "resolved", F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    return inputs.gazetteer(spark, base_dir)
+    """The newest version of the clean table."""
+    found = read_newest(spark, os.path.join(out_dir, CLEAN_DIR))
+    if found is None:
+        raise FileNotFoundError(f"no clean booking table under {out_dir}; run the cleaning stage first")
+    return found
 
 
 def stored_located(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Stored clean bookings with coordinates from the cache (re-attached, so
     a table written before geocoding works too)."""
-    return gazetteer.attach_coords(stored_bookings(spark, out_dir), stored_cache(spark, base_dir, out_dir))
+    return gazetteer.attach_coords(stored_bookings(spark, out_dir), cached_places(spark, base_dir, os.path.join(out_dir, GAZETTEER_DIR)))
 
 
 # Exploration
@@ -138,6 +127,7 @@ def run_mapping_stage(spark: SparkSession, base_dir: str, out_dir: str) -> DataF
     flows = geo.od_flows(located)
     rest = write_outputs(spark, "mapping", {
         "dense_cells": dense,
+        "dense_cell_counts": geo.dense_cell_counts(stats),
         "hex_color_scale": scale,
         "hex_geometry": geo.hex_geometry(stats),
         "hex_maps": geo.feature_collections(features),
@@ -147,6 +137,10 @@ def run_mapping_stage(spark: SparkSession, base_dir: str, out_dir: str) -> DataF
         "od_flow_weights": geo.od_flow_weights(flows),
         "zone_demand": geo.zone_demand(hourly),
     }, stage_dir)
+    # One GeoJSON text file per map, in a folder named for its measure.
+    maps = spark.read.parquet(os.path.join(stage_dir, "hex_maps"))
+    maps.select("measure", "value").repartition("measure").write.mode("overwrite").partitionBy("measure").text(
+        os.path.join(stage_dir, "geojson"))
     return first.unionByName(rest)
 
 
@@ -174,7 +168,9 @@ def run_modelling_stage(spark: SparkSession, base_dir: str, out_dir: str, foreca
     labels = spark.read.parquet(os.path.join(stage_dir, "hotspot_labels"))
     flags = spark.read.parquet(os.path.join(stage_dir, "anomaly_flags"))
     summary = clustering.cluster_summary(labels, located)
-    scored = anomaly.attach_scores(located, flags)
+    scored = anomaly.attach_scores(located.drop("anomaly_flag", "anomaly_score"), flags)
+    write_version(scored, os.path.join(out_dir, CLEAN_DIR))
+    scored = stored_bookings(spark, out_dir)
     rest = write_outputs(spark, "modelling", {
         "cluster_summary": summary,
         "cluster_stats": clustering.cluster_stats(labels),
@@ -290,7 +286,7 @@ def run_stages(spark: SparkSession, base_dir: str, out_dir: str, skip=()) -> Dat
     """Run the stages in order, honouring ``skip`` and stopping at the first failure.
 
     Returns one status row per stage: ``ok``, ``skipped``, ``failed`` (with
-    the first line of the error) or ``not_run`` after a failure. A skipped
+    the error) or ``not_run`` after a failure. A skipped
     stage leaves what an earlier run wrote in place, so the later stages pick
     up the stored tables (for example skipping cleaning reuses the stored
     clean table, and fails the next stage when there is none)."""
@@ -305,8 +301,7 @@ def run_stages(spark: SparkSession, base_dir: str, out_dir: str, skip=()) -> Dat
 
     def geocoding():
         result = run_geocoding_stage(spark, base_dir, clean_path, os.path.join(out_dir, GAZETTEER_DIR))
-        tables = {k: v for k, v in result.items() if isinstance(v, DataFrame)}
-        return write_outputs(spark, "geocoding", tables, os.path.join(out_dir, "geocoding")).count()
+        return write_outputs(spark, "geocoding", result, os.path.join(out_dir, "geocoding")).count()
 
     steps = {
         "cleaning": cleaning,
@@ -330,8 +325,7 @@ def run_stages(spark: SparkSession, base_dir: str, out_dir: str, skip=()) -> Dat
             rows.append((i, stage, "ok", round(time.perf_counter() - start, 3), n, None))
         except Exception as err:
             failed = True
-            message = (str(err).strip().splitlines() or [type(err).__name__])[0][:500]
-            rows.append((i, stage, "failed", round(time.perf_counter() - start, 3), None, message))
+            rows.append((i, stage, "failed", round(time.perf_counter() - start, 3), None, f"{type(err).__name__}: {err}"))
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
@@ -369,5 +363,8 @@ def business_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_all_stages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every stage in order into a fresh folder; returns the status table."""
-    return run_stages(spark, base_dir, scratch_path(spark, "stages"))
+    """Every stage in order into a fresh folder; returns the status table, or raises when a stage failed."""
+    status = run_stages(spark, base_dir, scratch_path(spark, "stages"))
+    for row in status.where("status = 'failed'").collect():
+        raise RuntimeError(f"stage {row.stage} failed: {row.error}")
+    return status

@@ -97,3 +97,32 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | str | None
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def write_version(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] | None = None) -> str:
+    """Write ``df`` as the next version of the table at ``path``; returns the version's own folder.
+
+    Nothing is overwritten, so a table may be rewritten from its own rows, and a
+    stop leaves the version before it in place."""
+    versions = table_versions(df.sparkSession, path)
+    number = int(versions[-1].rsplit("-", 1)[1]) + 1 if versions else 1
+    own = f"{path}/version-{number:06d}"
+    write_table(df, own, partition_by=partition_by)
+    return own
+
+
+def table_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of all completely written versions, the newest last."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(folder):
+        return []
+    found = [f"{path}/{s.getPath().getName()}" for s in store.listStatus(folder)]
+    return sorted(v for v in found if store.exists(jvm.org.apache.hadoop.fs.Path(v + "/_SUCCESS")))
+
+
+def read_newest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest version of a table written by :func:`write_version`, or None."""
+    versions = table_versions(spark, path)
+    return spark.read.parquet(versions[-1]) if versions else None

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelens.operators import metrics
 from ridelens.plans import inputs, stages
+from ridelens.plans.geo_jobs import cached_places
 from tests.conftest import SMALL
 
 
@@ -38,7 +39,7 @@ def test_exploration_outputs_equal_the_direct_queries(spark, full_run):
 
 def test_geocoded_table_keeps_every_clean_row(spark, full_run):
     out, _ = full_run
-    geocoded = spark.read.parquet(os.path.join(out, stages.GEOCODED_DIR))
+    geocoded = stages.stored_bookings(spark, out)
     assert geocoded.count() == inputs.clean(spark, SMALL).count()
     assert "pickup_lat" in geocoded.columns
 
@@ -47,7 +48,7 @@ def test_modelling_outputs_cover_every_scored_row(spark, full_run):
     out, _ = full_run
     model_dir = os.path.join(out, "modelling")
     labels = spark.read.parquet(os.path.join(model_dir, "hotspot_labels"))
-    geocoded = spark.read.parquet(os.path.join(out, stages.GEOCODED_DIR))
+    geocoded = stages.stored_bookings(spark, out)
     located = geocoded.where("pickup_lat IS NOT NULL AND pickup_lon IS NOT NULL")
     assert labels.count() == located.count()
     flags = spark.read.parquet(os.path.join(model_dir, "anomaly_flags"))
@@ -84,6 +85,28 @@ def test_skipped_stages_reuse_what_an_earlier_run_stored(spark):
     assert "## Headline KPIs" in text and "## Hotspot clusters" not in text
 
 
+def test_a_rerun_on_changed_data_leaves_nothing_old_behind(spark, full_run):
+    out, _ = full_run
+    assert {"pickup_lat", "anomaly_flag", "anomaly_score"} <= set(stages.stored_bookings(spark, out).columns)
+    assert glob.glob(os.path.join(out, "mapping", "geojson", "measure=*", "part-*"))
+    assert spark.read.parquet(os.path.join(out, "mapping", "dense_cell_counts")).first()["kept"] >= 0
+    cached = cached_places(spark, SMALL, os.path.join(out, stages.GAZETTEER_DIR))
+    changed = tempfile.mkdtemp(prefix="ridelens-changed-")
+    for name in ("ride_bookings", "zone_gazetteer", "geocode_candidates"):
+        table = spark.read.parquet(f"{SMALL}/{name}.parquet")
+        if name == "ride_bookings":
+            table = table.where("row_order % 2 = 0")
+        elif name == "geocode_candidates":
+            table = table.where("false")  # nothing can be resolved any more: names must come from the stored cache
+        table.write.parquet(f"{changed}/{name}.parquet")
+    status = stages.run_stages(spark, changed, out, skip=("exploration", "mapping", "modelling", "reporting")).collect()
+    assert [r["status"] for r in status][:2] == ["ok", "ok"], status
+    clean = inputs.clean(spark, changed)
+    assert stages.stored_bookings(spark, out).count() == clean.count() < inputs.clean(spark, SMALL).count()
+    again = cached_places(spark, changed, os.path.join(out, stages.GAZETTEER_DIR))
+    assert again.where("resolved").count() == cached.where("resolved").count() > inputs.gazetteer(spark, SMALL).where("resolved").count()
+
+
 def test_unknown_stage_name_is_refused(spark):
     with pytest.raises(ValueError):
         stages.run_stages(spark, SMALL, tempfile.mkdtemp(prefix="ridelens-stages-"), skip=("geocode",))
