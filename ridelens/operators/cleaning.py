@@ -106,3 +106,30 @@ def duplicate_report(raw: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows_before"),
         F.count("*").cast("bigint").alias("rows_after"),
     ).withColumn("rows_dropped", F.col("rows_before") - F.col("rows_after"))
+
+
+def dropped_corrections(raw: DataFrame) -> DataFrame:
+    """What later lines of a booking changed: one row per later line and field.
+
+    Lines are compared with the booking's kept line after cleaning, so a value
+    that is only written differently is no change; both texts are returned as
+    delivered. Lines without a booking ID are left out, and lines with equal
+    ``row_order`` are copies of one line."""
+    fields = [c for c in RAW_TEXT_COLUMNS if c != "booking_id"]
+    delivered = F.struct(*[F.col(c) for c in fields]).alias("delivered")
+    lines = (raw.select("row_order", *RAW_TEXT_COLUMNS, delivered).dropDuplicates(["row_order"])
+                .withColumn("_id", clean_id(F.col("booking_id"))).where(F.col("_id").isNotNull()))
+    typed = parse_fields(with_clean_ids(lines))
+    cleaned = F.struct(*[F.col(c) for c in fields]).alias("cleaned")
+    line = typed.select(F.col("_id").alias("booking_id"), "row_order", "delivered", cleaned)
+    # Few bookings have more than one line: only those are joined with their kept line.
+    several = line.groupBy("booking_id").agg(F.min("row_order").alias("kept_order"), F.count("*").alias("n")).where("n > 1")
+    lines = line.join(several.drop("n"), "booking_id")
+    kept = lines.where("row_order = kept_order").select("booking_id", F.col("delivered").alias("kept_text"),
+                                                        F.col("cleaned").alias("kept"))
+    later = lines.where("row_order > kept_order").join(kept, "booking_id")
+    changes = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"kept_text.{c}").alias("kept_value"),
+                                 F.col(f"delivered.{c}").alias("later_value"),
+                                 (~F.col(f"kept.{c}").eqNullSafe(F.col(f"cleaned.{c}"))).alias("differs")) for c in fields])
+    return later.select("row_order", "booking_id", F.inline(changes)).where("differs").select(
+        "row_order", "field", "booking_id", "kept_value", "later_value")

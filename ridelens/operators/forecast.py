@@ -188,3 +188,37 @@ def holdout_error(series: DataFrame, days: int = 30, min_days: int = 30, **param
     found = series.select("zone", "ds", F.col("y").cast("double").alias("y")).groupBy("zone").applyInPandas(run, schema)
     measures = ("mae", "baseline_mae", "band_coverage")
     return found.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) if c in measures else F.col(c) for c in found.columns])
+
+
+PEAK_WINDOWS = (("morning", 7, 9), ("evening", 17, 20))
+
+
+def driver_shift_plan(clean: DataFrame, forecast: DataFrame, series: DataFrame, days: int = 2) -> DataFrame:
+    """Where, when and for how many rides to position drivers on the next ``days`` days.
+
+    The forecast of a day is split by the share of the zone's bookings that fall
+    into a peak window; drivers should be there half an hour before it opens."""
+    zones = series.groupBy(F.col("zone")).agg(F.max("ds").alias("last"))
+    window = F.array(*[F.struct(F.lit(n).alias("peak_window"), F.lit(a).alias("opens"), F.lit(b).alias("closes"))
+                       for n, a, b in PEAK_WINDOWS])
+    rows = clean.join(zones.select(F.col("zone").alias("pickup_zone")), "pickup_zone", "left_semi")
+    hour = F.col("hour_of_day")
+    measures = []
+    for name, a, b in PEAK_WINDOWS:
+        inside = hour.between(a, b)
+        measures += [F.count_if(inside).alias(f"n_{name}"), F.avg(F.when(inside, F.col("vtat"))).alias(f"wait_{name}")]
+    habits = rows.groupBy(F.col("pickup_zone").alias("zone")).agg(F.count(hour).alias("n_timed"), *measures)
+
+    def of_window(prefix):
+        found = F.lit(None)
+        for name, _, _ in PEAK_WINDOWS:
+            found = F.when(F.col("peak_window") == name, F.col(f"{prefix}_{name}")).otherwise(found)
+        return found
+
+    ahead = forecast.join(zones, "zone").where(F.col("ds").between(F.date_add("last", 1), F.date_add("last", days)))
+    plan = ahead.select("zone", "ds", "yhat", F.inline(window)).join(habits, "zone", "left")
+    share = F.coalesce(F.try_divide(of_window("n"), F.col("n_timed")), F.lit(0.0))
+    position = F.make_timestamp_ntz(F.year("ds"), F.month("ds"), F.dayofmonth("ds"), F.col("opens") - 1, F.lit(30), F.lit(0))
+    return plan.select("zone", "ds", "peak_window", position.alias("position_by"), share.alias("window_share"),
+                       of_window("wait").alias("avg_wait_min"), "yhat",
+                       (F.greatest("yhat", F.lit(0.0)) * share).alias("expected_rides"))

@@ -112,3 +112,14 @@ def distance_drift_summary(located: DataFrame, pct: float = 20.0) -> DataFrame:
         F.col("n_rows").cast("bigint"), F.col("n_measured").cast("bigint"), F.col("n_drift").cast("bigint"),
         F.coalesce(F.try_divide(F.col("n_drift"), F.col("n_rows")), F.lit(0.0)).alias("drift_share_all"),
         F.coalesce(F.try_divide(F.col("n_drift"), F.col("n_measured")), F.lit(0.0)).alias("drift_share_measured"))
+
+
+def zone_pair_drift(located: DataFrame) -> DataFrame:
+    """Median deviation between straight-line and reported distance per directed zone pair.
+
+    A pair whose trips nearly all deviate points to wrong coordinates of a zone,
+    not to single bad rows."""
+    rows = located.where(F.col("dist_deviation_pct").isNotNull())
+    return rows.groupBy("pickup_zone", "drop_zone").agg(
+        F.count("*").alias("n_measured"), F.min("haversine_km").alias("haversine_km"),
+        F.median("dist_deviation_pct").alias("median_deviation_pct"))

@@ -276,3 +276,24 @@ def headline_findings(df: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def customer_retention(df: DataFrame) -> DataFrame:
+    """Per first-booking month and outcome of that booking: customers, and how many book in each later month.
+
+    Bookings are reduced to one row per customer and month first, so a corporate
+    account with a large share of all bookings stays small."""
+    rows = df.where(F.col("customer_id").isNotNull() & F.col("booking_date").isNotNull())
+    first = F.struct("booking_date", F.col("booking_time").isNull().alias("late"), "booking_time", "row_order", "status")
+    months = rows.groupBy("customer_id", F.trunc("booking_date", "month").alias("month")).agg(F.min(first).alias("first"))
+    starts = months.groupBy("customer_id").agg(F.min("first").alias("start"))
+    status = F.col("start.status")
+    outcome = F.when(status == "Completed", "completed").when(is_cancelled(status), "cancelled").otherwise("other")
+    cohorts = starts.select("customer_id", F.trunc("start.booking_date", "month").alias("cohort_month"),
+                            outcome.alias("first_outcome"))
+    group = ["cohort_month", "first_outcome"]
+    later = F.months_between("month", "cohort_month").cast("int").alias("months_later")
+    active = months.join(cohorts, "customer_id").groupBy(*group, later).agg(F.count("*").alias("active"))
+    sizes = cohorts.groupBy(*group).agg(F.count("*").alias("customers"))
+    return active.join(sizes, group).select(*group, "months_later", "customers", "active",
+                                            (F.col("active") / F.col("customers")).alias("retention"))

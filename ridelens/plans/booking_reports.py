@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.operators import metrics
+from ridelens.operators import charts, metrics
 from ridelens.plans import inputs
 from ridelens.plans.sqltext import over_clean
+from ridelens.session import scratch_path
 
 
 def fleet_performance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,6 +28,19 @@ def dashboard_kpis(spark: SparkSession, base_dir: str, date_from=None, date_to=N
     return metrics.kpi_summary(df)
 
 
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.customer_retention(inputs.clean(spark, base_dir))
+
+
+def filtered_chart_tables(spark: SparkSession, base_dir: str, date_from=None, date_to=None,
+                          vehicle=None, zone=None) -> DataFrame:
+    """Every chart of the dashboard under its filters. The selection is stored
+    once, so that ten charts do not clean the export ten times."""
+    path = scratch_path(spark, "chart-selection")
+    metrics.filter_bookings(inputs.clean(spark, base_dir), date_from, date_to, vehicle, zone).write.parquet(path)
+    return charts.chart_tables(spark.read.parquet(path))
+
+
 def status_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.status_breakdown(inputs.clean(spark, base_dir))
 
@@ -272,3 +286,17 @@ HEADLINE_FINDINGS_SQL = over_clean(f"""
     FROM clean_bookings WHERE hour_of_day IS NOT NULL GROUP BY hour_of_day HAVING avg(vtat) IS NOT NULL)
 SELECT finding, subject, value FROM cand
 QUALIFY row_number() OVER (PARTITION BY finding ORDER BY value DESC, subject) = 1""")
+
+CUSTOMER_RETENTION_SQL = over_clean("""
+, b AS (SELECT *, date_trunc('month', booking_date) AS m FROM clean_bookings
+        WHERE customer_id IS NOT NULL AND booking_date IS NOT NULL),
+first AS (SELECT customer_id, m AS cohort_month,
+                 CASE WHEN status = 'Completed' THEN 'completed' WHEN contains(lower(status), 'cancel') THEN 'cancelled'
+                      ELSE 'other' END AS first_outcome
+          FROM b QUALIFY row_number() OVER (PARTITION BY customer_id
+                                            ORDER BY booking_date, booking_time NULLS LAST, row_order) = 1),
+sizes AS (SELECT cohort_month, first_outcome, count(*) AS customers FROM first GROUP BY 1, 2)
+SELECT CAST(cohort_month AS DATE) AS cohort_month, first_outcome,
+       CAST(date_diff('month', cohort_month, m) AS INTEGER) AS months_later, any_value(customers) AS customers,
+       count(DISTINCT customer_id) AS active, count(DISTINCT customer_id) / any_value(customers) AS retention
+FROM b JOIN first USING (customer_id) JOIN sizes USING (cohort_month, first_outcome) GROUP BY 1, 2, 3""")

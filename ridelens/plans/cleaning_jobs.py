@@ -50,6 +50,11 @@ def filter_domains(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.filter_domains(inputs.clean(spark, base_dir))
 
 
+def dropped_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes in later lines of a booking, which cleaning leaves out."""
+    return cleaning.dropped_corrections(inputs.raw_bookings(spark, base_dir))
+
+
 def run_cleaning_stage(spark: SparkSession, base_dir: str, clean_path: str) -> dict[str, DataFrame]:
     """Write the clean table as its next version and return the quality
     reports, each computed from the written table."""

@@ -83,6 +83,10 @@ def distance_drift_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return gz.distance_drift_summary(inputs.located(spark, base_dir))
 
 
+def zone_pair_distance_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gz.zone_pair_drift(inputs.located(spark, base_dir))
+
+
 def top_zone_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
     return geo.top_zone_bookings(inputs.clean(spark, base_dir))
 
@@ -299,3 +303,10 @@ _HOURLY = """
 HOURLY_ZONE_DEMAND_SQL = over_located(_HOURLY + "\nSELECT * FROM hz")
 ZONE_DEMAND_SQL = over_located(_HOURLY + """
 SELECT pickup_zone, pickup_lat, pickup_lon, sum(rides) AS rides FROM hz GROUP BY 1, 2, 3""")
+
+ZONE_PAIR_DISTANCE_DRIFT_SQL = over_located("""
+, m AS (SELECT pickup_zone, drop_zone, haversine_km, abs(haversine_km - distance_km) / distance_km * 100 AS dev
+        FROM located_bookings WHERE haversine_km IS NOT NULL AND distance_km IS NOT NULL AND distance_km <> 0)
+SELECT pickup_zone, drop_zone, count(*) AS n_measured, min(haversine_km) AS haversine_km,
+       quantile_cont(dev, 0.5) AS median_deviation_pct
+FROM m GROUP BY 1, 2""")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators import anomaly, distributions, forecast, geo, metrics
 from ridelens.plans import inputs
 from ridelens.plans.sqltext import over_clean
+from ridelens.session import scratch_path
 
 
 # Distributions
@@ -111,6 +114,23 @@ def forecast_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.forecast_demand(series, forecast.forecast_frame(series))
 
 
+def forecast_holdout_error(spark: SparkSession, base_dir: str, history: str | None = None) -> DataFrame:
+    """The forecast's error on each zone's last 30 days when fitted without them.
+
+    ``history`` names a folder that collects the errors of all runs, each with
+    its time; without one the run starts a history of its own."""
+    folder = f"{history or scratch_path(spark, 'forecast-errors')}/run={datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    forecast.holdout_error(_eligible(spark, base_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def driver_shift_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides to expect in the peak windows of the next two days, zone by zone."""
+    series = _eligible(spark, base_dir)
+    return forecast.driver_shift_plan(inputs.clean(spark, base_dir),
+                                      forecast.forecast_demand(series, forecast.forecast_frame(series)), series)
+
+
 def _stand_in_forecast(spark, base_dir):
     series = _eligible(spark, base_dir)
     return forecast.weekday_profile_forecast(forecast.forecast_frame(series), series), series

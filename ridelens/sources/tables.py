@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridelens.session import scratch_path
+
 # The 21 delivered text fields of a booking line, in our naming.
 RAW_TEXT_COLUMNS = (
     "booking_date", "booking_time", "booking_id", "status", "customer_id",
@@ -49,21 +51,39 @@ def read_raw_bookings(spark: SparkSession, path: str) -> DataFrame:
     return require_columns(df, RAW_COLUMNS, "booking export").select(*RAW_COLUMNS)
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headered CSV export with every field read as text.
+# Headings of the delivered export, in the order of RAW_TEXT_COLUMNS.
+EXPORT_HEADINGS = (
+    "Date", "Time", "Booking ID", "Booking Status", "Customer ID", "Vehicle Type", "Pickup Location", "Drop Location",
+    "Avg VTAT", "Avg CTAT", "Cancelled Rides by Customer", "Reason for cancelling by Customer",
+    "Cancelled Rides by Driver", "Driver Cancellation Reason", "Incomplete Rides", "Incomplete Rides Reason",
+    "Booking Value", "Ride Distance", "Driver Ratings", "Customer Rating", "Payment Method",
+)
+
+
+def read_booking_export(spark: SparkSession, path: str) -> DataFrame:
+    """The delivered CSV as raw booking lines: ``row_order`` and 21 text fields.
 
-    Doubled quotes inside a quoted field are decoded (``escape='"'``). The
-    file must carry ``row_order`` so that "first line" does not depend on
-    how the file is split; ``ingest_ts`` is optional and NULL when absent.
-    """
-    df = (spark.read.option("header", True).option("escape", '"')
+    Columns are found by their heading. Text is neither trimmed nor parsed, and
+    an empty field is NULL. ``row_order`` is the position of a record, from 1;
+    an export in several files is read in the order of their names. Quoted line
+    breaks keep a file in one task, so a large export should come in many files."""
+    df = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
           .option("inferSchema", False).csv(path))
-    require_columns(df, ("row_order",) + RAW_TEXT_COLUMNS, "booking CSV")
-    if "ingest_ts" not in df.columns:
-        df = df.withColumn("ingest_ts", F.lit(None).cast(T.TimestampNTZType()))
-    return df.select(F.col("row_order").cast("bigint").alias("row_order"),
-                     F.col("ingest_ts").cast(T.TimestampNTZType()).alias("ingest_ts"),
-                     *RAW_TEXT_COLUMNS)
+    require_columns(df, EXPORT_HEADINGS, "booking export")
+    fields = [F.when(F.col(f"`{h}`") != "", F.col(f"`{h}`")).alias(c) for h, c in zip(EXPORT_HEADINGS, RAW_TEXT_COLUMNS)]
+    stored = scratch_path(spark, "booking-export")
+    df.select(F.monotonically_increasing_id().alias("_id"), F.col("_metadata.file_name").alias("_file"), *fields).write.parquet(stored)
+    lines = spark.read.parquet(stored)
+    files = lines.groupBy("_file").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    places = files.select("_file", (before - F.col("_first") + 1).alias("_shift"))  # a row per file
+    return lines.join(F.broadcast(places), "_file").select((F.col("_id") + F.col("_shift")).alias("row_order"), *RAW_TEXT_COLUMNS)
+
+
+def import_booking_export(spark: SparkSession, export: str, path: str) -> DataFrame:
+    """Write the delivered CSV as the raw booking table that cleaning reads, and return it."""
+    write_table(read_booking_export(spark, export), path)
+    return spark.read.parquet(path)
 
 
 def read_gazetteer_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -22,6 +22,8 @@ CASES = [
     (br.fleet_performance, br.FLEET_PERFORMANCE_SQL),
     (br.kpi_summary, br.KPI_SUMMARY_SQL),
     (br.dashboard_kpis, br.DASHBOARD_KPIS_SQL),
+    (br.customer_retention, br.CUSTOMER_RETENTION_SQL),
+    (gj.zone_pair_distance_drift, gj.ZONE_PAIR_DISTANCE_DRIFT_SQL),
     (br.status_breakdown, br.STATUS_BREAKDOWN_SQL),
     (br.vehicle_volume, br.VEHICLE_VOLUME_SQL),
     (br.daily_trend, br.DAILY_TREND_SQL),
