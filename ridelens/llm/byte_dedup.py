@@ -25,6 +25,8 @@ from ridelens.session import scratch_path
 LENGTH = 200  # bytes of a string that must not occur twice
 GRAM = 27
 WIDTH = LENGTH - GRAM + 1
+# Different contexts of one anchor that a task compares; the strings of busier anchors are counted one by one.
+MOST_CONTEXTS = 10_000
 
 _RUNS = "anchor bigint, context bigint, doc bigint, tag int, first int, starts int"
 
@@ -91,6 +93,21 @@ def _repeated_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
          pa.array(first + low[found]), pa.array(first + high[found] + LENGTH)], ["doc", "tag", "start", "end"])
 
 
+def _each_start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every string of the given contexts."""
+    for batch in batches:
+        starts = np.asarray(batch["starts"]).astype(np.int64)
+        for at, data, ends in chunks(batch["bytes"]):
+            own = starts[at:at + len(ends)]
+            row = np.repeat(np.arange(at, at + len(ends)), own)
+            step = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
+            names = _names(data)[1][np.repeat(np.concatenate([[0], ends[:-1]]), own) + step]
+            rows = batch.select(["doc", "tag", "first", "once"]).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names.view(np.int64)), rows["doc"], rows["tag"], pa.array(np.asarray(rows["first"]) + step), rows["once"]],
+                ["name", "doc", "tag", "start", "once"])
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc, tag, start, end): byte spans covered by strings of ``LENGTH`` bytes that start anywhere else, too.
 
@@ -112,16 +129,28 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                            (F.col("first") + F.col("starts") + LENGTH - 1).cast("bigint").alias("end")))
     # An anchor whose contexts all agree, or are all unique to it, needs no closer look.
     mixed = contexts.groupBy("anchor").agg(F.count("*").alias("several"), F.min("n").alias("least")).where(
-        "several > 1 and least = 1").select("anchor")
-    wanted = (contexts.join(mixed, "anchor").select("anchor", "place.*", (F.col("n") == 1).alias("once"))
-                      .groupBy("doc", "tag").agg(F.collect_list(F.struct("anchor", "first", "starts", "once")).alias("runs")))
-    wanted = stored(wanted, "wanted-strings")
-    near = docs.where(likely(F.col("doc"), key_filter(wanted, "doc")))  # spares the other texts the shuffle
-    texts = near.select("doc", "tag", F.encode("text", "UTF-8").alias("all")).join(wanted.hint("shuffle_hash"), ["doc", "tag"])
-    pieces = texts.select("doc", "tag", "all", F.explode("runs").alias("r")).select(
-        "doc", "tag", "r.*", F.substring("all", F.col("r.first") + 1, F.col("r.starts") + LENGTH - 1).alias("bytes"))
-    partial = pieces.repartition("anchor").mapInArrow(_repeated_starts, "doc bigint, tag int, start bigint, end bigint")
-    return whole.unionByName(partial)
+        "several > 1 and least = 1").select("anchor", "several")
+    wanted = contexts.join(mixed, "anchor").select("anchor", "several", "place.*", (F.col("n") == 1).alias("once"))
+
+    def pieces(chosen: DataFrame) -> DataFrame:
+        """The bytes of some contexts, cut out of their texts."""
+        by_text = stored(chosen.groupBy("doc", "tag").agg(
+            F.collect_list(F.struct("anchor", "first", "starts", "once")).alias("runs")), "wanted-strings")
+        near = docs.where(likely(F.col("doc"), key_filter(by_text, "doc")))  # spares the other texts the shuffle
+        texts = near.select("doc", "tag", F.encode("text", "UTF-8").alias("all")).join(by_text.hint("shuffle_hash"), ["doc", "tag"])
+        return texts.select("doc", "tag", "all", F.explode("runs").alias("r")).select(
+            "doc", "tag", "r.*", F.substring("all", F.col("r.first") + 1, F.col("r.starts") + LENGTH - 1).alias("bytes"))
+
+    spans = "doc bigint, tag int, start bigint, end bigint"
+    busy = F.col("several") > MOST_CONTEXTS
+    found = whole.unionByName(pieces(wanted.where(~busy)).repartition("anchor").mapInArrow(_repeated_starts, spans))
+    if wanted.where(busy).isEmpty():
+        return found
+    each = stored(pieces(wanted.where(busy)).mapInArrow(
+        _each_start, "name bigint, doc bigint, tag int, start bigint, once boolean"), "string-names")
+    again = each.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
+    return found.unionByName(each.where("once").join(again, "name", "left_semi").select(
+        "doc", "tag", "start", (F.col("start") + LENGTH).alias("end")))
 
 
 def _cut(text: bytes, spans: list[dict] | None) -> tuple[list[tuple[int, int]], bytes]:

@@ -26,6 +26,8 @@ from ridelens.session import scratch_path
 WINDOW = 20  # words of a passage
 GRAM = 6
 WIDTH = WINDOW - GRAM + 1
+# Different stretches of one anchor that a shard indexes; the windows of busier anchors are grouped one by one.
+MOST_CONTEXTS = 10_000
 
 _RUNS = ("anchor bigint, context bigint, doc bigint, tag int, first int, starts int, from_byte int, n_bytes int")
 
@@ -130,6 +132,23 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ["doc", "tag", "start", "end"])
 
 
+def _each_window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every window of the given stretches."""
+    for batch in batches:
+        starts = np.asarray(batch["starts"]).astype(np.int64)
+        for at, data, ends in chunks(batch["bytes"]):
+            own = starts[at:at + len(ends)]
+            found, _, _, text = words(data, ends)
+            windows = spaced(triples(triples(found, 1), 3), 0, 6, WINDOW - 9)
+            row = np.repeat(np.arange(at, at + len(ends)), own)
+            step = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
+            names = windows[np.repeat(np.searchsorted(text, np.arange(len(ends))), own) + step]
+            rows = batch.select(["doc", "tag", "first"]).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names.view(np.int64)), rows["doc"], rows["tag"], pa.array(np.asarray(rows["first"]) + step)],
+                ["name", "doc", "tag", "start"])
+
+
 def earlier_spans(docs: DataFrame) -> DataFrame:
     """(doc, tag, start, end): spans of words covered by windows that start earlier, too. Spans may overlap.
 
@@ -152,16 +171,29 @@ def earlier_spans(docs: DataFrame) -> DataFrame:
                     .where(F.struct("doc", "tag", "first") > F.col("earliest"))
                     .select("doc", "tag", F.col("first").cast("bigint").alias("start"),
                             (F.col("first") + F.col("starts") + WINDOW - 1).cast("bigint").alias("end")))
-    mixed = contexts.groupBy("anchor").agg(F.count("*").alias("several")).where("several > 1").select("anchor")
-    wanted = (contexts.join(mixed, "anchor").select("anchor", "place.*").groupBy("doc", "tag")
-                      .agg(F.collect_list(F.struct("anchor", "first", "starts", "from_byte", "n_bytes")).alias("runs")))
-    wanted = stored(wanted, "wanted-passages")
-    near = docs.where(likely(F.col("doc"), key_filter(wanted, "doc")))  # spares the other texts the shuffle
-    texts = near.select("doc", "tag", F.encode("text", "UTF-8").alias("all")).join(wanted.hint("shuffle_hash"), ["doc", "tag"])
-    pieces = texts.select("doc", "tag", "all", F.explode("runs").alias("r")).select(
-        "doc", "tag", "r.anchor", "r.first", "r.starts", F.substring("all", F.col("r.from_byte") + 1, F.col("r.n_bytes")).alias("bytes"))
-    searched = pieces.repartition("anchor").mapInArrow(_search, "doc bigint, tag int, start bigint, end bigint")
-    return copies.unionByName(searched)
+    mixed = contexts.groupBy("anchor").agg(F.count("*").alias("several")).where("several > 1")
+    wanted = contexts.join(mixed, "anchor").select("anchor", "several", "place.*")
+
+    def pieces(chosen: DataFrame) -> DataFrame:
+        """The bytes of some stretches, cut out of their texts."""
+        by_text = stored(chosen.groupBy("doc", "tag").agg(
+            F.collect_list(F.struct("anchor", "first", "starts", "from_byte", "n_bytes")).alias("runs")), "wanted-passages")
+        near = docs.where(likely(F.col("doc"), key_filter(by_text, "doc")))  # spares the other texts the shuffle
+        texts = near.select("doc", "tag", F.encode("text", "UTF-8").alias("all")).join(by_text.hint("shuffle_hash"), ["doc", "tag"])
+        return texts.select("doc", "tag", "all", F.explode("runs").alias("r")).select(
+            "doc", "tag", "r.anchor", "r.first", "r.starts", F.substring("all", F.col("r.from_byte") + 1, F.col("r.n_bytes")).alias("bytes"))
+
+    busy = F.col("several") > MOST_CONTEXTS
+    searched = pieces(wanted.where(~busy)).repartition("anchor").mapInArrow(_search, "doc bigint, tag int, start bigint, end bigint")
+    found = copies.unionByName(searched)
+    if wanted.where(busy).isEmpty():
+        return found
+    each = stored(pieces(wanted.where(busy)).mapInArrow(_each_window, "name bigint, doc bigint, tag int, start bigint"), "window-names")
+    here = F.struct("doc", "tag", "start")
+    first = each.groupBy("name").agg(F.min(here).alias("earliest"), F.max(here).alias("latest")).where(
+        F.col("earliest") < F.col("latest")).drop("latest")
+    return found.unionByName(each.join(first, "name").where(here > F.col("earliest")).select(
+        "doc", "tag", "start", (F.col("start") + WINDOW).alias("end")))
 
 
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from ridelens.llm import byte_dedup, word_dedup
 from ridelens.llm.byte_dedup import remove_repeats
 from ridelens.llm.fm_index import FmIndex
 from ridelens.llm.line_dedup import dedupe_lines
@@ -43,7 +44,9 @@ def _bytes_left(rows):
         yield i, len(t), sum(gone), runs, bytes(b for b, g in zip(t, gone) if not g)
 
 
-def test_repeated_strings_go_from_every_text(spark, rows):
+@pytest.mark.parametrize("most", [10_000, 2])
+def test_repeated_strings_go_from_every_text(spark, rows, monkeypatch, most):
+    monkeypatch.setattr(byte_dedup, "MOST_CONTEXTS", most)
     got = {r["doc_id"]: r for r in remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert len(got) == len(rows)
     for i, size, removed, runs, kept in _bytes_left(rows):
@@ -52,7 +55,9 @@ def test_repeated_strings_go_from_every_text(spark, rows):
         assert (row["n_bytes"], sum(b - a for a, b in spans), len(spans), bytes(row["kept"])) == (size, removed, runs, kept)
 
 
-def test_passages_stay_where_they_come_first(spark, rows):
+@pytest.mark.parametrize("most", [10_000, 2])
+def test_passages_stay_where_they_come_first(spark, rows, monkeypatch, most):
+    monkeypatch.setattr(word_dedup, "MOST_CONTEXTS", most)
     got = {r["doc_id"]: r for r in remove_earlier_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     seen = set()
     for i, text in sorted(rows, key=lambda r: r[0]):
