@@ -1,6 +1,6 @@
 """Jobs over a data folder: each applies one operator of this package to its whole table.
 
-Every function takes (spark, base_dir) and returns one row per input row, with
+Every function takes (spark, base_dir). Most return one row per input row, with
 digests of what the operator made, so that large results compare cheaply.
 """
 
@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm import byte_bpe, byte_dedup, decontamination, embedding_dups, language_id, line_dedup, ngram_join, secret_scan, warc, word_dedup
+from ridelens.llm import (byte_bpe, byte_dedup, decontamination, embedding_dups, language_id, line_dedup, ngram_join,
+                          secret_scan, warc, word_dedup)
 from ridelens.session import scratch_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -36,7 +37,7 @@ def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
     ``held_out`` marks the documents that training never sees."""
     docs = _table(spark, base_dir, "documents").select(
-        "doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"))
+        "doc_id", "text", "lang", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False)).alias("held_out"))
     model = language_id.fit(docs.where(~F.col("held_out")))
     return language_id.predict(docs.select("doc_id", "held_out", "text"), model, F.col("text")).drop("text")
 

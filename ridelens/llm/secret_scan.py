@@ -26,13 +26,14 @@ KINDS = [kind for kind, *_ in PATTERNS]
 MOST_OWNERS = 1
 
 
-def find_candidates(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, repo, owner, kind, start, end, value) for every match; one row without a kind
-    for a text without any. ``docs`` has ``doc_id``, ``repo``, ``owner`` and ``text``."""
+def find_candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All rows (row, doc_id), and every match (row, repo, owner, kind, start, end, value).
+
+    ``docs`` has ``doc_id``, ``repo``, ``owner`` and ``text``."""
     text = F.col("text")
     columns = []
     for kind, pattern, group, size in PATTERNS:
-        # A possessive or plain minimum finds the same runs as the open-ended pattern, without visiting short ones.
+        # Short runs of these digits are everywhere; asking for the full length at once skips them.
         searched = r"[0-9a-f]{24,}" if kind == "hex" else pattern
         whole = F.regexp_extract_all(text, F.lit(searched), F.lit(0))
         values = F.regexp_extract_all(text, F.lit(searched), F.lit(group)) if group else whole
