@@ -136,14 +136,14 @@ def _stand_in_forecast(spark, base_dir):
     return forecast.weekday_profile_forecast(forecast.forecast_frame(series), series), series
 
 
-def latest_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+def latest_forecast(spark: SparkSession, base_dir: str, per_zone: bool = True) -> DataFrame:
     fc, _ = _stand_in_forecast(spark, base_dir)
-    return forecast.latest_forecast(fc)
+    return forecast.latest_forecast(fc, per_zone)
 
 
-def forecast_vs_actual(spark: SparkSession, base_dir: str) -> DataFrame:
+def forecast_vs_actual(spark: SparkSession, base_dir: str, zone: str | None = None) -> DataFrame:
     fc, series = _stand_in_forecast(spark, base_dir)
-    return forecast.forecast_vs_actual(fc, series)
+    return forecast.forecast_vs_actual(fc, series, zone)
 
 
 # Reference SQL

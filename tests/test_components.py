@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from ridelens.operators.anomaly import exact_quantile, flag_anomalies
-from ridelens.operators.clustering import dbscan
+from ridelens.operators.clustering import dbscan, snapped_dbscan
 from ridelens.operators.components import connected_components
 from ridelens.operators.ranking import global_index
 
@@ -45,3 +45,16 @@ def test_equal_scores_at_the_threshold_are_not_flagged(spark):
     scored = spark.createDataFrame([(i, score) for i in range(173)] + [(900, -9.0)], "id int, anomaly_score double")
     assert exact_quantile(scored, "anomaly_score", 0.02).first()["q"] == score
     assert [x["id"] for x in flag_anomalies(scored).where("anomaly_flag = -1").collect()] == [900]
+
+
+def test_snapped_points_cluster_like_their_grid_points(spark):
+    r = random.Random(3)
+
+    def spread(c):
+        return c + r.uniform(-0.0004, 0.0004)
+
+    rows = [(f"B{i}", i, spread(28.0 + i % 2), spread(77.0)) for i in range(80)] + [("FAR", 99, 20.0, 70.0)]
+    table = spark.createDataFrame(rows, "booking_id string, row_order bigint, pickup_lat double, pickup_lon double")
+    found = {x["booking_id"]: x["cluster"] for x in snapped_dbscan(table, 1.0, 30).collect()}
+    assert found.pop("FAR") == -1
+    assert found == {f"B{i}": i % 2 for i in range(80)}
