@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.operators.components import connected_components
@@ -40,15 +40,16 @@ def smallest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def meetings(rows: DataFrame, group: list[str]) -> DataFrame:
+def meetings(rows: DataFrame, group: list[str], part_of_tile: Column) -> DataFrame:
     """``rows`` once for each pair of tiles that they take part in.
 
     Only rows of one ``group`` whose ``strip`` is equal or next to each other may
     be linked. A strip is dealt out to as many tiles as its rows need, so a group
-    of any size is compared in pieces of bounded size. Adds ``s1``, ``t1``, ``s2``
+    of any size is compared in pieces of bounded size; ``part_of_tile`` is the
+    share of a tile that a row fills. Adds ``s1``, ``t1``, ``s2``
     and ``t2``, which name a pair of tiles, and ``side``."""
     on = [*group, "strip"]
-    strips = rows.groupBy(*on).agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles"))
+    strips = rows.groupBy(*on).agg(F.ceil(F.sum(part_of_tile)).alias("tiles"))
     above = strips.select(*group, (F.col("strip") - 1).alias("strip"), F.col("tiles").alias("tiles_above"))
     below = strips.select(*group, (F.col("strip") + 1).alias("strip"), F.col("tiles").alias("tiles_below"))
     sized = rows.join(strips.join(above, on, "left").join(below, on, "left"), on)
@@ -70,7 +71,8 @@ def meetings(rows: DataFrame, group: list[str]) -> DataFrame:
         *[c for c in rows.columns if c != "strip"], F.inline(met))
 
 
-def link_rows(rows: DataFrame, group: list[str], find: PairFinder) -> DataFrame:
+def link_rows(rows: DataFrame, group: list[str], find: PairFinder,
+              part_of_tile: Column | None = None) -> DataFrame:
     """(rep, links, component) for every row of ``rows`` that is linked with another.
 
     ``rep`` (bigint) names a row and ``copies`` says how many equal ones it stands
@@ -93,7 +95,7 @@ def link_rows(rows: DataFrame, group: list[str], find: PairFinder) -> DataFrame:
         return pa.table({"rep": ids[linked], "links": links[linked].astype(np.int64), "root": root[linked]})
 
     path = scratch_path(spark, "links")
-    (meetings(rows, group).groupBy(*group, "s1", "t1", "s2", "t2")
+    (meetings(rows, group, F.lit(1 / TILE_ROWS) if part_of_tile is None else part_of_tile).groupBy(*group, "s1", "t1", "s2", "t2")
      .applyInArrow(link, "rep bigint, links bigint, root bigint").write.parquet(path))
     found = spark.read.parquet(path)
     components = connected_components(found.select(F.col("rep").alias("a"), F.col("root").alias("b")))
