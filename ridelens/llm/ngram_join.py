@@ -21,14 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.byte_dedup import text_key
-from ridelens.llm.links import TILE_ROWS, link_rows
+from ridelens.llm.links import link_rows
 from ridelens.llm.sequences import chunks, key_filter, likely, may_repeat, repeated_keys, words
 from ridelens.operators.components import connected_components
 from ridelens.session import scratch_path
 
 COORDINATES = 32
 BOX_POINTS = 16
-TILE_TOKENS = 500_000
+# A tile holds this many texts, or fewer long ones: larger tiles mean fewer copies of each text.
+TILE_TEXTS = 2_000
+TILE_TOKENS = 1_500_000
 _TOKEN_BITS = 52  # leaves room for the number of a text within a chunk
 _TOKENS = np.uint64((1 << _TOKEN_BITS) - 1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -209,8 +211,7 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "
     sets = (near.join(members.hint("shuffle_hash"), ["doc", "tag"]).dropDuplicates(["rep"])
                 .select("component", "strip", "rep", "copies", "text")
                 .mapInArrow(_sets(n), "component bigint, strip bigint, rep bigint, copies bigint, set binary"))
-    # A tile has room for a thousand short texts, or for fewer long ones.
-    part_of_tile = F.greatest(F.lit(1 / TILE_ROWS), F.octet_length("set") / (8 * TILE_TOKENS))
+    part_of_tile = F.greatest(F.lit(1 / TILE_TEXTS), F.octet_length("set") / (8 * TILE_TOKENS))
     links = link_rows(stored(sets, "candidate-sets"), ["component"], similar_sets(percent), part_of_tile)
     known = classes.select("rep", "size", "copies", F.col("first.doc").alias("doc")).join(links, "rep", "left")
     whole = F.coalesce("component", "rep")
