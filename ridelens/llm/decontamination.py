@@ -7,6 +7,10 @@ compared with all passages by cosine, which finds candidates whatever the word
 order. A candidate counts when enough of the passage's words follow one another
 in the window, or fewer if the words that tell this passage from others, its
 answer, are there.
+
+A few axes cannot hold every passage of a large benchmark. Windows with half of
+a passage's answer are therefore candidates, too, whatever their place in the
+latent space, so copies are found however many passages there are.
 """
 
 from __future__ import annotations
@@ -28,11 +32,12 @@ RANK = 64
 OVERSAMPLED = 16
 POWER_ROUNDS = 2
 BLOCK_BYTES = 4 << 20  # benchmark text that one pass over the documents looks for
+TALLY_CELLS = 1 << 21  # pairs of a window and a passage whose common answer words are counted at once
 
 
 @dataclass(frozen=True)
 class MatchRules:
-    """Least cosine of a candidate, and shares of a passage's words that make a match.
+    """Least cosine of a reworded passage, and shares of a passage's words that make a match.
 
     The answer of a passage is its words that weigh at least ``answer_weight``
     times as much as its rarest one. Half of them must be in the window, or
@@ -53,6 +58,8 @@ class Passages:
     words: list[np.ndarray]
     answers: list[frozenset[int]]
     answer: np.ndarray  # whether a word of the vocabulary belongs to any answer
+    holders: np.ndarray  # passages with a word in their answer, word by word
+    first_holder: np.ndarray  # where those of each word of the vocabulary start
     vocabulary: np.ndarray
     weights: np.ndarray
     axes: np.ndarray
@@ -150,8 +157,11 @@ def prepare(benchmark: DataFrame, docs: DataFrame, rules: MatchRules) -> Passage
     rarest = [at[weights[at] >= rules.answer_weight * weights[at].max()] for at in places]
     answer = np.zeros(len(vocabulary), bool)
     answer[np.concatenate(rarest)] = True
+    by_word = np.argsort(np.concatenate(rarest), kind="stable")
+    holders = np.repeat(np.arange(len(own)), [len(at) for at in rarest])[by_word]
+    first_holder = np.searchsorted(np.concatenate(rarest)[by_word], np.arange(len(vocabulary) + 1))
     return Passages(np.asarray(rows["item_id"])[[t for t, _ in found]], own, [frozenset(vocabulary[at].tolist()) for at in rarest],
-                    answer, vocabulary, weights, axes, (latent / np.maximum(size, 1e-12)).astype(np.float32))
+                    answer, holders, first_holder, vocabulary, weights, axes, (latent / np.maximum(size, 1e-12)).astype(np.float32))
 
 
 def common_in_order(a: np.ndarray, b: list[int]) -> int:
@@ -166,6 +176,34 @@ def common_in_order(a: np.ndarray, b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
+def _answered(at: np.ndarray, step: np.ndarray, one: np.ndarray, two: np.ndarray, p: Passages) -> Iterator[np.ndarray]:
+    """Every pair of a window and a passage with half of its answer there, as window times passages plus passage.
+
+    ``at`` are the places of answer words in the vocabulary and ``step`` their
+    steps, in order; ``one`` and ``two`` say whether a window has the next steps."""
+    n, total = len(p.items), len(one)
+    least = np.array([len(own) for own in p.answers])
+    size = max(1, TALLY_CELLS // n)
+    for begin in range(0, total, size):
+        end = min(begin + size, total)
+        low, high = np.searchsorted(step, (begin, end + 2))
+        first = p.first_holder[at[low:high]]
+        many = p.first_holder[at[low:high] + 1] - first
+        holder = p.holders[np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())]
+        cells = np.repeat(step[low:high] - begin, many) * n + holder
+        tally = np.bincount(cells, minlength=(end + 2 - begin) * n).reshape(-1, n)
+        held = tally[:-2] + tally[1:-1] * one[begin:end, None] + tally[2:] * two[begin:end, None]
+        yield np.flatnonzero(2 * held >= least) + begin * n
+
+
+def _cosine(window: list[int], passage: np.ndarray, p: Passages) -> float:
+    """Cosine of the TF-IDF vectors themselves, with nothing left out."""
+    names = np.array(window, np.uint64)
+    (a, x), (b, y) = _vectors([names[_look_up(p.vocabulary, names) >= 0], passage], p.vocabulary, p.weights)
+    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    return float(x[i] @ y[j])
+
+
 def _matches(names: np.ndarray, text: np.ndarray, p: Passages, rules: MatchRules) -> dict[tuple[int, int], float]:
     """Best share of common words for each (number of a text, item)."""
     best: dict[tuple[int, int], float] = {}
@@ -196,8 +234,13 @@ def _matches(names: np.ndarray, text: np.ndarray, p: Passages, rules: MatchRules
     windows = sums[likely] + sums[likely + 1] * one[likely, None] + sums[likely + 2] * two[likely, None]
     windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-12)
     found, passage = np.nonzero(windows @ p.latent.T >= rules.cosine)
+    telling_at = np.flatnonzero((at >= 0) & p.answer[at])
+    answered_pairs = np.concatenate(list(_answered(at[telling_at], step[telling_at], one, two, p)))
+    # Without half of its answer no passage matches, so the others need no closer look.
+    close = np.isin(answered_pairs, likely[found] * len(p.items) + passage, assume_unique=True)
     seen, held = -1, frozenset()
-    for w, j in zip(likely[found].tolist(), passage.tolist()):
+    for pair, is_close in zip(answered_pairs.tolist(), close.tolist()):
+        w, j = divmod(pair, len(p.items))
         t = int(owner[w])
         if w != seen:
             begin = int(opening[t] + (w - first_step[t]) * STEP)
@@ -209,6 +252,8 @@ def _matches(names: np.ndarray, text: np.ndarray, p: Passages, rules: MatchRules
         share = common_in_order(p.words[j], window) / len(p.words[j])
         if share < (rules.reworded if answered >= rules.answer_share else rules.in_order):
             continue
+        if share < rules.in_order and not is_close and _cosine(window, p.words[j], p) < rules.cosine:
+            continue
         key = int(text[opening[t]]), int(p.items[j])
         best[key] = max(share, best.get(key, 0.0))
     return best

@@ -112,6 +112,17 @@ def test_benchmark_passages_are_found_even_reworded(spark):
     assert [row["leaks"] for row in none.collect()] == [[], []]
 
 
+def test_copies_are_found_among_far_more_passages_than_axes(spark):
+    r = random.Random(4)
+    words = ["".join(r.choices("abcdefghij", k=r.randint(3, 8))) for _ in range(6000)]
+    items = [(i, " ".join(r.choices(words, k=r.choice((6, 12, 40))))) for i in range(40 * decontamination.RANK)]
+    copied = items[::16]
+    docs = [(i, f"{' '.join(r.choices(words, k=90))} {text} {' '.join(r.choices(words, k=90))}") for i, text in copied]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                                       spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {row["doc_id"]: [x["item_id"] for x in row["leaks"]] for row in found.collect()} == {i: [i] for i, _ in copied}
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark):
     docs = spark.read.parquet(f"{SMALL}/documents.parquet")
     kept = docs.withColumn("score", F.lit(1)).withColumn("row", F.lit("x"))
