@@ -6,6 +6,9 @@ runs of lines are certain to share fingerprints, wherever they stand. Windows
 meet under their fingerprint and count as repeated when all their lines agree.
 As windows reach forwards and backwards from each line, those of a repeated run
 cover it to both of its ends, and every run but the first in the corpus goes.
+
+Footers and notices are often one short line between lines that no other text
+has. A line that says enough by itself is therefore a window of its own.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ def _reach(sizes: Column, at: Column, step: int, min_chars: int) -> Column:
     return F.when(F.element_at(sizes, at) >= min_chars, F.lit(1)).otherwise(several)
 
 
-def repeated_runs(docs: DataFrame, min_chars: int) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_chars: int, min_line_chars: int) -> DataFrame:
     """(key, first, last): maximal runs of lines to delete, numbered from 1.
 
     ``docs`` has ``key`` (equal for rows that are the same in id and text),
@@ -39,14 +42,20 @@ def repeated_runs(docs: DataFrame, min_chars: int) -> DataFrame:
     hashed = docs.select(
         "key", "doc", F.transform(lines, lambda x: F.xxhash64(x)).alias("hashes"),
         # An empty line counts as one character, which bounds the lines of a window.
-        F.transform(lines, lambda x: F.least(F.greatest(F.length(x), F.lit(1)), F.lit(min_chars))).alias("sizes"))
+        F.transform(lines, lambda x: F.least(F.greatest(F.length(x), F.lit(1)), F.lit(min_chars))).alias("sizes"),
+        # Indentation says nothing, so it does not count here.
+        F.transform(lines, lambda x: F.length(F.btrim(x, F.lit(" \t\r"))) >= min_line_chars).alias("alone"))
     numbers = F.sequence(F.lit(1), F.size("sizes"))
     ahead = F.transform(numbers, lambda i: F.struct(
         i.alias("first"), (i + _reach(F.col("sizes"), i, 1, min_chars) - 1).alias("last")))
     back = F.transform(numbers, lambda i: F.struct(
         (i - _reach(F.col("sizes"), i, -1, min_chars) + 1).alias("first"), i.alias("last")))
-    several = F.array_distinct(F.concat(ahead, back))
-    windows = hashed.select("key", "doc", "hashes", F.explode(several).alias("w")).where(
+    # Lines that are windows of their own need no others: a window of nothing else repeats only if each of them does.
+    several = F.filter(F.array_distinct(F.concat(ahead, back)), lambda w: F.exists(
+        F.slice("alone", w.first, w.last - w.first + 1), lambda x: ~x))
+    single = F.transform(F.filter(numbers, lambda i: F.element_at("alone", i)),
+                         lambda i: F.struct(i.alias("first"), i.alias("last")))
+    windows = hashed.select("key", "doc", "hashes", F.explode(F.concat(several, single)).alias("w")).where(
         F.col("w.first").isNotNull() & F.col("w.last").isNotNull())
     inside = F.slice("hashes", F.col("w.first"), F.col("w.last") - F.col("w.first") + 1)
     prints = windows.select("key", F.struct("doc", "key", F.col("w.first").alias("first")).alias("place"),
@@ -66,10 +75,12 @@ def repeated_runs(docs: DataFrame, min_chars: int) -> DataFrame:
                  .agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run"))
 
 
-def dedupe_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = 120) -> DataFrame:
+def dedupe_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = 120,
+                 min_line_chars: int = 25) -> DataFrame:
     """``docs`` without the lines of runs that occur earlier.
 
-    A run is at least ``min_chars`` characters of consecutive whole lines. It is
+    A run is at least ``min_chars`` characters of consecutive whole lines, or one
+    line with ``min_line_chars`` characters between its outer blanks. It is
     earlier in a row with a smaller ``doc_id``, or further up in the same text.
     The columns stay; the ``text`` column holds the lines that are left, and
     ``n_lines`` and ``n_removed`` (replaced if present) are added. A NULL text
@@ -78,7 +89,7 @@ def dedupe_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mi
     """
     key = F.xxhash64(F.col(f"`{doc_id}`"), F.col(f"`{text}`"))
     runs = repeated_runs(docs.select(key.alias("key"), F.col(f"`{doc_id}`").alias("doc"), F.col(f"`{text}`").alias("text")),
-                         min_chars)
+                         min_chars, min_line_chars)
     by_doc = runs.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("__runs"))
     own = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     joined = docs.select(*[F.col(f"`{c}`") for c in own], key.alias("__key")).join(

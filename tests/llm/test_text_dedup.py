@@ -92,6 +92,9 @@ def test_line_runs_stay_where_they_come_first(spark):
                     low, high = min(a, b - step), max(a, b - step)
                     windows.append((tuple(own[low:high + 1]), i, low, high))
                     first[windows[-1][0]] = min(first.get(windows[-1][0], (i, low)), (i, low))
+            if len(own[a].strip()) >= 25:
+                windows.append(((own[a],), i, a, a))
+                first[(own[a],)] = min(first.get((own[a],), (i, a)), (i, a))
     gone = {(i, n) for key, i, low, high in windows if first[key] < (i, low) for n in range(low, high + 1)}
     for i, text in enumerate(texts):
         if text is None:
@@ -102,6 +105,14 @@ def test_line_runs_stay_where_they_come_first(spark):
         assert (got[i]["text"], got[i]["n_lines"], got[i]["n_removed"]) == ("\n".join(left), len(own), len(own) - len(left))
 
 
+def test_a_short_footer_stays_only_where_it_comes_first(spark):
+    footer = "All rights reserved by the authors."
+    rows = [(i, f"{hashlib.md5(bytes([i])).hexdigest() * 5}\n{footer}\n{' ' * 30}}}\nend {i}") for i in range(6)]
+    got = {r["doc_id"]: r for r in dedupe_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    for i, text in rows:
+        assert (got[i]["text"], got[i]["n_removed"]) == ((text.replace(footer + "\n", ""), 1) if i else (text, 0))
+
+
 @pytest.mark.parametrize("remove", [remove_repeats, remove_earlier_passages, dedupe_lines])
 def test_odd_tables(spark, remove):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
