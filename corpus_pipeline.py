@@ -43,15 +43,18 @@ def deduplicated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """The document with the smallest id of each group of near duplicates.
+
+    Texts that share an id are told apart by their hash."""
     found = ngram_join.join_similar(docs)
     path = scratch_path(spark, "duplicates")
-    same = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    found.groupBy("doc_id").agg(F.every(same).alias("stays"), F.count("*").alias("n")).where(
+    same = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("tag") == F.col("component_tag"))
+    found.groupBy("doc_id", "tag").agg(F.every(same).alias("stays"), F.count("*").alias("n")).where(
         "not stays or n > 1").write.parquet(path)
     known = spark.read.parquet(path)
-    copies = known.where("not stays").select("doc_id")
-    kept = docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
+    copies = known.where("not stays").select(F.col("doc_id").alias("copy_id"), F.col("tag").alias("copy_tag"))
+    is_copy = docs["doc_id"].eqNullSafe(copies["copy_id"]) & (F.hash(docs["text"]) == copies["copy_tag"])
+    kept = docs.join(copies.hint("shuffle_hash"), is_copy, "left_anti")
     # Rows may also repeat an id together with its text.
     return kept if known.where("n > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 

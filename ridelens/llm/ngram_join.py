@@ -176,14 +176,16 @@ def similar_sets(percent: int):
 
 
 def join_similar(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_shingles, n_links, component_id) per row.
+    """(doc_id, n_shingles, n_links, component_id, tag, component_tag) per row.
 
     Texts are linked when the Jaccard index of their sets of ``n``-word shingles
     is at least ``percent`` / 100. ``n_links`` counts the other texts linked
     directly and ``component_id`` is the smallest id reachable over links, the
     own one included. Words are lower-cased (A to Z). A text with fewer than
     ``n`` words has one shingle, all of them; one without words has none and is
-    linked with nothing. A NULL id comes first and stands for itself."""
+    linked with nothing. A NULL id comes first and stands for itself. ``tag`` is
+    a hash of the text, for rows that share an id; ``component_tag`` is that of
+    the first row of the component, by id and tag."""
     spark = docs.sparkSession
 
     def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -213,15 +215,17 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "
                 .mapInArrow(_sets(n), "component bigint, strip bigint, rep bigint, copies bigint, set binary"))
     part_of_tile = F.greatest(F.lit(1 / TILE_TEXTS), F.octet_length("set") / (8 * TILE_TOKENS))
     links = link_rows(stored(sets, "candidate-sets"), ["component"], similar_sets(percent), part_of_tile)
-    known = classes.select("rep", "size", "copies", F.col("first.doc").alias("doc")).join(links, "rep", "left")
+    known = classes.select("rep", "size", "copies", "first").join(links, "rep", "left")
     whole = F.coalesce("component", "rep")
-    smallest = known.groupBy(whole.alias("whole")).agg(F.min("doc").alias("component_id"))
+    smallest = known.groupBy(whole.alias("whole")).agg(F.min("first.doc").alias("component_id"),
+                                                         F.min("first").alias("leader"))
     by_set = known.withColumn("whole", whole).join(smallest, "whole").select(
-        "rep", "size", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        "rep", "size", "component_id", F.col("leader.tag").alias("component_tag"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     null_id = F.lit(-(1 << 63))
     own = F.when(F.col("doc") != null_id, F.col("doc"))
-    out = signatures.select("doc", "rep", "size").join(by_set, ["rep", "size"], "left")
+    out = signatures.select("doc", "tag", "rep", "size").join(by_set, ["rep", "size"], "left")
     return out.select(own.alias("doc_id"), F.col("size").alias("n_shingles"),
                       F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
                       F.when(F.col("component_id").isNull(), own).when(F.col("component_id") != null_id, F.col("component_id"))
-                       .alias("component_id"))
+                       .alias("component_id"),
+                      "tag", F.coalesce("component_tag", "tag").alias("component_tag"))

@@ -123,6 +123,15 @@ def test_copies_are_found_among_far_more_passages_than_axes(spark):
     assert {row["doc_id"]: [x["item_id"] for x in row["leaks"]] for row in found.collect()} == {i: [i] for i, _ in copied}
 
 
+def test_near_duplicates_are_told_apart_when_they_share_an_id(spark):
+    r = random.Random(6)
+    a, b, c = (" ".join(str(r.random()) for _ in range(60)) for _ in range(3))
+    rows = [(1, a), (2, a + " end"), (2, b), (3, c), (3, c + " end"), (4, b), (5, None), (6, "one"), (6, "one")]
+    kept = corpus_pipeline.distinct_documents(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), SMALL)
+    got = sorted((row["doc_id"], (row["text"] or "")[:20]) for row in kept.collect())
+    assert got == [(1, a[:20]), (2, b[:20]), (3, c[:20]), (5, ""), (6, "one")]
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark):
     docs = spark.read.parquet(f"{SMALL}/documents.parquet")
     kept = docs.withColumn("score", F.lit(1)).withColumn("row", F.lit("x"))
