@@ -11,17 +11,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm import (byte_bpe, byte_dedup, decontamination, embedding_dups, language_id, line_dedup, ngram_join,
-                          secret_scan, warc, word_dedup)
+from ridelens.llm import (byte_bpe, byte_dedup, decontamination, embedding_dups, hard_negatives, language_id, line_dedup,
+                          ngram_join, packing, secret_scan, tokenizer_links, vocabularies, warc, word_dedup)
 from ridelens.session import scratch_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+BYTE_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> bytes:
+    return vocabularies.read_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
 def tokenized_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token counts and digests of each document's token ids and of the text decoded from them."""
     rank_file = byte_bpe.read_rank_file(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
@@ -108,3 +114,25 @@ def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
     found = decontamination.find_leaks(docs, _table(spark, base_dir, "benchmark"))
     return found.select("doc_id", F.inline("leaks"))
+
+
+def mined_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, against all embeddings.
+
+    One label in seven is moved on by one, so that labels hold some unlike vectors."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, base_dir, "embeddings").select("vec_id", label.alias("label"), "embedding")
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def linked_tokenizers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers go together in each document."""
+    found = tokenizer_links.link_tokenizers(_table(spark, base_dir, "documents"), _tokenizer(BYTE_FILE), _tokenizer(PIECE_FILE))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    pieces = packing.pack_documents(_table(spark, base_dir, "documents"), _tokenizer(BYTE_FILE))
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
