@@ -15,7 +15,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +26,12 @@ from pyspark.sql.types import BinaryType
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pieces up to this many characters are merged together and remembered per
-# Python worker; the memory starts afresh before it holds too many.
+# Pieces up to this many bytes are merged together. Different pieces are remembered
+# per Python worker; the memory starts afresh when it holds too many.
 SHORT_PIECE = 100
-LEARNED_AT_ONCE = 150_000
-REMEMBERED_PIECES = 400_000
+LEARNED_AT_ONCE = 100_000
+REMEMBERED_PIECES = 200_000
+SPLIT_CHARACTERS = 500_000  # of texts split at once; a longer text is split alone
 
 
 class RankQueue:
@@ -232,10 +233,6 @@ def split_points(text: str) -> np.ndarray:
     return np.flatnonzero(start)
 
 
-def _pieces(text: str) -> list[str]:
-    return [text[i:j] for i, j in pairwise([*split_points(text).tolist(), len(text)])]
-
-
 class ByteBpe:
     """Encoder and decoder for one rank file."""
 
@@ -250,39 +247,77 @@ class ByteBpe:
         self._offset = np.cumsum(self._length) - self._length
         self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self._pair_ranks = PairRanks(self.ranks)
-        self._known: dict[str, bytes] = {}
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Remember the ids of short pieces."""
-        if len(self._known) + len(pieces) > REMEMBERED_PIECES:
-            self._known.clear()
-        raw = {piece: piece.encode("utf-8") for piece in pieces}
-        single = {piece: self.ranks[b] for piece, b in raw.items() if b in self.ranks}
-        self._known.update((piece, rank.to_bytes(4, "little")) for piece, rank in single.items())
-        rest = [piece for piece in raw if piece not in single]
-        if rest:
-            self._known.update(zip(rest, merge_together([raw[piece] for piece in rest], self._pair_ranks)))
+        self._forget()
+
+    def _forget(self) -> None:
+        self._numbers: dict[bytes, int] = {}  # of all pieces met
+        self._ids: list[bytes] = []  # of the pieces merged so far, by their numbers
+
+    def _learn(self) -> None:
+        """Find the ids of the pieces met since the last time."""
+        new = list(islice(self._numbers, len(self._ids), None))
+        whole = [self.ranks.get(piece) for piece in new]
+        short = [piece for piece, rank in zip(new, whole) if rank is None and len(piece) <= SHORT_PIECE]
+        merged = iter(merge_together(short, self._pair_ranks) if short else ())
+        for piece, rank in zip(new, whole):
+            if rank is not None:
+                self._ids.append(rank.to_bytes(4, "little"))
+            elif len(piece) <= SHORT_PIECE:
+                self._ids.append(next(merged))
+            else:
+                self._ids.append(array("I", merge_piece(piece, self.ranks)).tobytes())
+
+    def _split(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(numbers of the pieces of several texts, number of pieces in each text)."""
+        starts = [split_points(text) for text in texts]
+        counts = np.fromiter(map(len, starts), np.int64, len(texts))
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        together = "".join(texts)
+        points = np.frombuffer(together.encode("utf-32-le"), "<u4")
+        byte = np.append(0, np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF)))
+        data = together.encode("utf-8")
+        start = byte[np.concatenate(starts) + np.repeat(np.cumsum(sizes) - sizes, counts)]
+        size = np.diff(start, append=len(data))
+        number = np.empty(len(start), np.int32)
+        numbers = self._numbers
+        # Up to seven bytes and their number fit into one integer, so most pieces are told apart at once.
+        small = size <= 7
+        eight = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))[start[small]]
+        bits = (8 * size[small]).astype(np.uint64)
+        keys = eight & ((np.uint64(1) << bits) - np.uint64(1)) | bits << np.uint64(53)
+        _, first, same = np.unique(keys, return_index=True, return_inverse=True)
+        at, to = start[small][first].tolist(), (start + size)[small][first].tolist()
+        number[small] = np.array([numbers.setdefault(data[i:j], len(numbers)) for i, j in zip(at, to)], np.int32)[same]
+        at, to = start[~small].tolist(), (start + size)[~small].tolist()
+        number[~small] = [numbers.setdefault(data[i:j], len(numbers)) for i, j in zip(at, to)]
+        return number, counts
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Token ids of each text as consecutive little-endian unsigned 32-bit integers."""
-        waiting: list[str] = []
-        new: set[str] = set()
-        for text in texts:
-            waiting.append(text)
-            new.update(p for p in _pieces(text) if p not in self._known and len(p) <= SHORT_PIECE)
-            if len(new) >= LEARNED_AT_ONCE:
-                yield from self._encode_known(waiting, new)
-                waiting, new = [], set()
-        yield from self._encode_known(waiting, new)
-
-    def _encode_known(self, texts: list[str], new: set[str]) -> Iterator[bytes]:
-        known = self._known
-        if len(known) + len(new) > REMEMBERED_PIECES:
-            new = {p for text in texts for p in _pieces(text) if len(p) <= SHORT_PIECE}
-        self._learn(new)
-        for text in texts:
-            yield b"".join([known.get(p) or array("I", merge_piece(p.encode("utf-8"), self.ranks)).tobytes()
-                            for p in _pieces(text)])
+        waiting, together, size = [], [], 0
+        for n, text in enumerate(texts, 1):
+            together.append(text)
+            size += len(text)
+            if size >= SPLIT_CHARACTERS or n == len(texts):
+                waiting.append(self._split(together))
+                together, size = [], 0
+                if len(self._numbers) - len(self._ids) >= LEARNED_AT_ONCE or n == len(texts):
+                    yield from self._written(waiting)
+                    waiting = []
+
+    def _written(self, split: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[bytes]:
+        self._learn()
+        known = np.frombuffer(b"".join(self._ids), "<u4")
+        count = np.fromiter(map(len, self._ids), np.int64, len(self._ids)) // 4
+        first = np.cumsum(count) - count
+        if len(self._ids) > REMEMBERED_PIECES:
+            self._forget()
+        for number, pieces in split:
+            n = count[number]
+            ends = np.append(0, np.cumsum(n))
+            ids = known[np.repeat(first[number] - ends[:-1], n) + np.arange(ends[-1])].tobytes()
+            edges = 4 * ends[np.append(0, np.cumsum(pieces))]
+            yield from (ids[i:j] for i, j in pairwise(edges.tolist()))
 
     def decode(self, ids: bytes) -> bytes:
         tokens = np.frombuffer(ids, "<u4")
