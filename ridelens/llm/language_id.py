@@ -48,12 +48,13 @@ class LanguageModel:
 
 
 def _chunks(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
+    """(number of the first text, texts); a text's row of features takes room, too."""
     start = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > CHUNK_CHARS:
+        if size and size + len(text) + FEATURES > CHUNK_CHARS:
             yield start, texts[start:i]
             start, size = i, 0
-        size += len(text)
+        size += len(text) + FEATURES
     if start < len(texts):
         yield start, texts[start:]
 

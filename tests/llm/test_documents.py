@@ -143,3 +143,8 @@ def test_pipeline_keeps_columns_and_clean_documents(spark):
         assert 0.85 * before.count() <= kept.count() <= before.count()
     result = corpus_pipeline.STAGES[-1][1](spark, kept, SMALL)
     assert result.where("decodes and n_tokens > 0").count() == kept.count()
+
+
+def test_many_short_texts_are_taken_in_small_chunks():
+    parts = [part for _, part in language_id._chunks(["a"] * 5000)]
+    assert sum(map(len, parts)) == 5000 and max(map(len, parts)) * language_id.FEATURES <= language_id.CHUNK_CHARS
