@@ -46,3 +46,18 @@ def distance_bucket(km: Column, edges=DISTANCE_EDGES, labels=DISTANCE_LABELS) ->
 
 def fare_per_km(fare: Column, km: Column) -> Column:
     return F.when(km > 0, fare / km)
+
+
+def booking_ts(date_col: str = "booking_date", time_col: str = "booking_time") -> Column:
+    """Booking timestamp (no time zone) from a parsed date and HH:mm:ss time."""
+    d, t = F.col(date_col), F.col(time_col)
+    return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d),
+                                F.substring(t, 1, 2).cast("int"), F.substring(t, 4, 2).cast("int"),
+                                F.substring(t, 7, 2).cast("int"))
+
+
+def second_of_day(time_col: str = "booking_time") -> Column:
+    """Seconds since midnight of a HH:mm:ss time."""
+    t = F.col(time_col)
+    return (F.substring(t, 1, 2).cast("int") * 3600 + F.substring(t, 4, 2).cast("int") * 60
+            + F.substring(t, 7, 2).cast("int"))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.text import null_if_token
 
-DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}$"
-TIME_PATTERN = r"^(\d{1,2}):(\d{1,2}):(\d{1,2})$"
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}\z"
+TIME_PATTERN = r"^(\d{1,2}):(\d{1,2}):(\d{1,2})\z"
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def parse_date(c: Column) -> Column:

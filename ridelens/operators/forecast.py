@@ -99,9 +99,12 @@ def _away_from_zero(x: np.ndarray) -> np.ndarray:
 def fit_forecast(history: pd.DataFrame, future_ds: pd.Series, n_changepoints: int = 25,
                  changepoint_range: float = 0.8, changepoint_prior: float = 0.1, slope_prior: float = 0.03,
                  yearly_order: int = 10, yearly_prior: float = 0.03, weekly_order: int = 3, weekly_prior: float = 0.05,
-                 interval: float = 0.8, iterations: int = 6) -> pd.DataFrame:
+                 interval: float = 0.8, iterations: int = 6, centre: str = "median") -> pd.DataFrame:
     """Fit one series (``ds``, ``y``) and predict on ``future_ds``.
 
+    ``centre`` says what yhat is: the "median" of a day's likely counts, or their
+    "mean", which adds up to the right totals over days and zones.
+
     Returns ``ds, yhat, yhat_lower, yhat_upper``. Pure NumPy on one zone's
     daily rows. Yearly terms of order k have a k-th of ``yearly_prior``."""
     h = history.sort_values("ds")
@@ -135,6 +138,8 @@ def fit_forecast(history: pd.DataFrame, future_ds: pd.Series, n_changepoints: in
         noise = max(np.mean((ys - trend * (1.0 + xs @ beta_s)) ** 2), 1e-6)
     resid = ys - (xt @ beta_t) * (1.0 + xs @ beta_s)
     low, middle, high = np.quantile(resid, [(1 - interval) / 2, 0.5, (1 + interval) / 2])
+    if centre == "mean":
+        middle = resid.mean()
     fd = pd.to_datetime(pd.Series(future_ds))
     fdays = (fd - ds0).dt.days.to_numpy(dtype=float)
     pred = (trend_design(fdays / span) @ beta_t) * (1.0 + season_design(fdays) @ beta_s)
@@ -161,6 +166,29 @@ def forecast_demand(series: DataFrame, frame: DataFrame, **params) -> DataFrame:
     return tagged.groupBy("zone").applyInPandas(run, FORECAST_SCHEMA)
 
 
+def gap_filled(series: DataFrame, horizon: int = 30, min_days: int = 30) -> DataFrame:
+    """(zone, ds, y, is_future): every calendar date of each zone with at least ``min_days`` dates.
+
+    A zone's dates go from its first one to ``horizon`` days after the last date of any
+    zone, so one that has gone quiet gets zeros. ``y`` is 0 on days without bookings and NULL in the future."""
+    zones = series.groupBy("zone").agg(F.min("ds").alias("first"), F.count("*").alias("days"))
+    last = series.agg(F.max("ds").alias("last"))
+    dates = zones.where(F.col("days") >= min_days).join(F.broadcast(last)).select(
+        "zone", "last", F.explode(F.sequence("first", F.date_add("last", horizon))).alias("ds"))
+    future = F.col("ds") > F.col("last")
+    return dates.join(series, ["zone", "ds"], "left").select(
+        "zone", "ds", F.when(~future, F.coalesce("y", F.lit(0))).cast("bigint").alias("y"), future.alias("is_future"))
+
+
+def forecast_gap_filled(filled: DataFrame, **params) -> DataFrame:
+    """``gap_filled`` rows with a forecast of the daily mean and its band, neither ever below 0."""
+    found = forecast_demand(filled.where("not is_future"), filled, centre="mean", **params)
+    yhat = F.greatest("yhat", F.lit(0.0))
+    return filled.join(found, ["zone", "ds"]).select(
+        "zone", "ds", "y", "is_future", yhat.alias("yhat"),
+        F.least(F.greatest("yhat_lower", F.lit(0.0)), yhat).alias("yhat_lower"), F.greatest("yhat_upper", yhat).alias("yhat_upper"))
+
+
 def holdout_error(series: DataFrame, days: int = 30, min_days: int = 30, **params) -> DataFrame:
     """Per zone, the forecast's error on its last ``days`` observed dates when fitted without them.
 

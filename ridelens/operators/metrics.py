@@ -25,29 +25,54 @@ def _rate(num, den):
     return F.coalesce(F.try_divide(num, den), F.lit(0.0))
 
 
+def _kpi_columns() -> list:
+    """The KPIs from counts, means and revenue under their own names."""
+    n = F.col("total_bookings")
+    return [n.cast("bigint").alias("total_bookings"),
+            F.col("completed").cast("bigint"), _rate(F.col("completed"), n).alias("completed_rate"),
+            F.col("cancelled").cast("bigint"), _rate(F.col("cancelled"), n).alias("cancelled_rate"),
+            F.col("customer_cancelled").cast("bigint"),
+            _rate(F.col("customer_cancelled"), n).alias("customer_cancel_rate"),
+            F.col("driver_cancelled").cast("bigint"),
+            _rate(F.col("driver_cancelled"), n).alias("driver_cancel_rate"),
+            "avg_fare", "avg_distance_km", "avg_driver_rating", "total_revenue"]
+
+
+def _outcome_counts() -> list:
+    return [F.count("*").alias("total_bookings"),
+            F.count_if(is_completed(F.col("status"))).alias("completed"),
+            F.count_if(_cancelled()).alias("cancelled"),
+            F.count_if(positive(F.col("customer_cancelled"))).alias("customer_cancelled"),
+            F.count_if(positive(F.col("driver_cancelled"))).alias("driver_cancelled")]
+
+
 def kpi_summary(df: DataFrame) -> DataFrame:
     """One row of outcome volumes and rates, mean fare, distance and rating, and revenue."""
-    agg = df.agg(
-        F.count("*").alias("total_bookings"),
-        F.count_if(is_completed(F.col("status"))).alias("completed"),
-        F.count_if(_cancelled()).alias("cancelled"),
-        F.count_if(positive(F.col("customer_cancelled"))).alias("customer_cancelled"),
-        F.count_if(positive(F.col("driver_cancelled"))).alias("driver_cancelled"),
-        F.avg("fare").alias("avg_fare"),
-        F.avg("distance_km").alias("avg_distance_km"),
-        F.avg("driver_rating").alias("avg_driver_rating"),
-        F.sum("fare").alias("total_revenue"),
-    )
-    n = F.col("total_bookings")
-    return agg.select(
-        n.cast("bigint").alias("total_bookings"),
-        F.col("completed").cast("bigint"), _rate(F.col("completed"), n).alias("completed_rate"),
-        F.col("cancelled").cast("bigint"), _rate(F.col("cancelled"), n).alias("cancelled_rate"),
-        F.col("customer_cancelled").cast("bigint"),
-        _rate(F.col("customer_cancelled"), n).alias("customer_cancel_rate"),
-        F.col("driver_cancelled").cast("bigint"),
-        _rate(F.col("driver_cancelled"), n).alias("driver_cancel_rate"),
-        "avg_fare", "avg_distance_km", "avg_driver_rating", "total_revenue")
+    return df.agg(*_outcome_counts(), F.avg("fare").alias("avg_fare"), F.avg("distance_km").alias("avg_distance_km"),
+                  F.avg("driver_rating").alias("avg_driver_rating"), F.sum("fare").alias("total_revenue")).select(*_kpi_columns())
+
+
+def booking_cube(df: DataFrame) -> DataFrame:
+    """The KPIs by month, vehicle type and pickup zone, and for every subtotal of these.
+
+    ``by_month``, ``by_vehicle`` and ``by_zone`` tell a subtotal from a group of
+    missing values, since both have NULL there. Bookings are first added up by all three
+    dimensions; only these sums are expanded into the eight groupings."""
+    dimensions = ["month", "vehicle_type", "pickup_zone"]
+    counts = ["total_bookings", "completed", "cancelled", "customer_cancelled", "driver_cancelled"]
+    means = {"avg_fare": "fare", "avg_distance_km": "distance_km", "avg_driver_rating": "driver_rating"}
+    sums = [F.sum(c).alias(f"sum_{c}") for c in means.values()] + [F.count(c).alias(f"n_{c}") for c in means.values()]
+    finest = df.withColumn("month", F.trunc("booking_date", "month")).groupBy(*dimensions).agg(*_outcome_counts(), *sums)
+    # An empty table has a total, too.
+    nothing = df.sparkSession.range(1).select(*[
+        (F.lit(None) if f.name in dimensions or f.name.startswith("sum_") else F.lit(0)).cast(f.dataType).alias(f.name)
+        for f in finest.schema])
+    cube = finest.unionByName(nothing).cube(*dimensions).agg(
+        *[F.sum(c).alias(c) for c in counts], F.sum("sum_fare").alias("total_revenue"),
+        *[F.try_divide(F.sum(f"sum_{c}"), F.sum(f"n_{c}")).alias(name) for name, c in means.items()],
+        *[(F.grouping(c) == 0).alias(by) for c, by in zip(dimensions, ("by_month", "by_vehicle", "by_zone"))])
+    return cube.where("total_bookings > 0 or not (by_month or by_vehicle or by_zone)").select(
+        "by_month", "by_vehicle", "by_zone", *dimensions, *_kpi_columns())
 
 
 def filter_bookings(df: DataFrame, date_from=None, date_to=None, vehicle=None, zone=None) -> DataFrame:

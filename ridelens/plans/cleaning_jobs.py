@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelens.operators import cleaning, quality
 from ridelens.plans import inputs
 from ridelens.plans.sqltext import clean_id, over_clean
-from ridelens.sources.tables import write_version
+from ridelens.sources.tables import write_clean_bookings
 
 
 def clean_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def dropped_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_cleaning_stage(spark: SparkSession, base_dir: str, clean_path: str) -> dict[str, DataFrame]:
     """Write the clean table as its next version and return the quality
     reports, each computed from the written table."""
-    stored = spark.read.parquet(write_version(inputs.clean(spark, base_dir), clean_path, partition_by=("month",)))
+    stored = write_clean_bookings(inputs.clean(spark, base_dir), clean_path)
     return {
         "duplicate_report": cleaning.duplicate_report(inputs.raw_bookings(spark, base_dir)),
         "kpi_drift": quality.kpi_drift(stored),

@@ -11,7 +11,9 @@ from ridelens.operators import geo
 from ridelens.operators.ranking import global_index
 from ridelens.plans import inputs
 from ridelens.plans.sqltext import CURRENT_GAZETTEER_CTE, haversine, over_clean, over_located
-from ridelens.sources.tables import read_gazetteer_lines, read_newest, table_versions, write_version
+from ridelens.session import scratch_path
+from ridelens.sources.tables import (read_clean_bookings, read_gazetteer_lines, table_versions, write_clean_bookings,
+                                     write_version)
 
 GEO_COLUMNS = ["booking_id", *gz.COORD_COLUMNS]
 
@@ -43,8 +45,17 @@ def geocode_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_cached_coords(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Coordinates and distance checks from the cache alone."""
-    return inputs.located(spark, base_dir).select(*GEO_COLUMNS)
+    """Store the clean table, then rewrite it with coordinates and distance checks from the cache alone."""
+    clean_path = scratch_path(spark, "located-bookings")
+    write_clean_bookings(inputs.clean(spark, base_dir), clean_path)
+    return rewrite_with_cached_coords(spark, clean_path, inputs.gazetteer(spark, base_dir)).select(*GEO_COLUMNS)
+
+
+def rewrite_with_cached_coords(spark: SparkSession, clean_path: str, cache: DataFrame) -> DataFrame:
+    """The stored clean table's next version, with coordinates from ``cache``; no new name is resolved.
+
+    Coordinates that the table has already are replaced, so a rerun gives the same rows."""
+    return write_clean_bookings(gz.attach_coords(read_clean_bookings(spark, clean_path), cache), clean_path)
 
 
 def geocode_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,15 +71,14 @@ def run_geocoding_stage(spark: SparkSession, base_dir: str, clean_path: str, gaz
     Both tables are kept in versions. The cache starts from the newest version
     that an earlier run stored, and is stored before the bookings: a rerun, or
     one after a stop, resolves only names that are still missing."""
-    stored = read_newest(spark, clean_path)
+    stored = read_clean_bookings(spark, clean_path)
     cache = cached_places(spark, base_dir, gazetteer_path)
     names = gz.uncached_locations(stored, cache)
     resolved = gz.resolve_locations(names, inputs.candidates(spark, base_dir))
     lines = global_index(gz.extend_gazetteer(cache, resolved), ["is_new", "location"], "cached_seq")
     write_version(lines.select("location", "lat", "lon", "cached_seq"), gazetteer_path)
     cache = cached_places(spark, base_dir, gazetteer_path)
-    write_version(gz.attach_coords(stored, cache), clean_path)
-    located = read_newest(spark, clean_path)
+    located = write_clean_bookings(gz.attach_coords(stored, cache), clean_path)
     return {"geocode_coverage": gz.geocode_coverage(located, cache),
             "distance_drift_summary": gz.distance_drift_summary(located)}
 

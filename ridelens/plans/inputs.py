@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators.cleaning import clean_bookings
 from ridelens.operators.gazetteer import attach_coords, current_gazetteer
-from ridelens.sources.tables import (BOOKINGS_TABLE, CANDIDATES_TABLE, GAZETTEER_TABLE,
+from ridelens.sources.tables import (BOOKINGS_TABLE, CANDIDATES_TABLE, GAZETTEER_TABLE, PARTNER_TABLE,
                                      read_candidates, read_gazetteer_lines, read_raw_bookings,
                                      table_path)
 
@@ -15,6 +15,11 @@ def raw_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_raw_bookings(spark, table_path(base_dir, BOOKINGS_TABLE))
 
 
+def partner_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines of partner dispatchers, in the same form."""
+    return read_raw_bookings(spark, table_path(base_dir, PARTNER_TABLE))
+
+
 def clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean bookings derived from the raw export."""
     return clean_bookings(raw_bookings(spark, base_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelens.operators import anomaly, distributions, forecast, geo, metrics
 from ridelens.plans import inputs
 from ridelens.plans.sqltext import over_clean
-from ridelens.session import scratch_path
+from ridelens.session import checkpoint_root, scratch_path
 
 
 # Distributions
@@ -117,13 +118,20 @@ def forecast_demand(spark: SparkSession, base_dir: str) -> DataFrame:
 def forecast_holdout_error(spark: SparkSession, base_dir: str, history: str | None = None) -> DataFrame:
     """The forecast's error on each zone's last 30 days when fitted without them.
 
-    ``history`` names a folder that collects the errors of all runs, each with
-    its time; without one the run starts a history of its own."""
-    folder = f"{history or scratch_path(spark, 'forecast-errors')}/run={datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    ``history`` names a folder that collects the errors of all runs, each under
+    its time; without one, that is ``forecast-errors`` in the shared checkpoint folder."""
+    folder = f"{history or os.path.join(checkpoint_root(spark), 'forecast-errors')}/run={datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     forecast.holdout_error(_eligible(spark, base_dir)).write.parquet(folder)
     return spark.read.parquet(folder)
 
 
+def gap_filled_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily demand of every pickup zone without gaps, and a forecast of the next 30 days."""
+    stored = scratch_path(spark, "zone-series")
+    forecast.zone_daily_series(inputs.clean(spark, base_dir)).write.parquet(stored)
+    return forecast.forecast_gap_filled(forecast.gap_filled(spark.read.parquet(stored)))
+
+
 def driver_shift_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rides to expect in the peak windows of the next two days, zone by zone."""
     series = _eligible(spark, base_dir)
@@ -264,6 +272,15 @@ prof AS (SELECT zone, isodow(ds) AS wd, avg(y) AS yhat, CAST(min(y) AS DOUBLE) A
 fc AS (SELECT f.zone, f.ds, f.is_future, p.yhat, p.yhat_lower, p.yhat_upper
        FROM frame f LEFT JOIN prof p ON f.zone = p.zone AND isodow(f.ds) = p.wd)"""
 
+# Without the forecast, which SQL can't state.
+GAP_FILLED_DEMAND_SQL = over_clean(_SERIES + """,
+zones AS (SELECT zone, min(ds) AS first FROM series GROUP BY zone HAVING count(*) >= 30),
+dates AS (SELECT zone, CAST(unnest(generate_series(first, (SELECT max(ds) FROM series) + 30, INTERVAL 1 DAY)) AS DATE) AS ds
+          FROM zones)
+SELECT zone, ds, ds > (SELECT max(ds) FROM series) AS is_future,
+       CASE WHEN ds <= (SELECT max(ds) FROM series) THEN coalesce(y, 0) END AS y
+FROM dates LEFT JOIN series USING (zone, ds)""")
+
 ZONE_DAILY_SERIES_SQL = over_clean(_SERIES + "\nSELECT * FROM series")
 ELIGIBLE_SERIES_SQL = over_clean(_SERIES + "\nSELECT * FROM elig")
 FORECAST_FRAME_SQL = over_clean(_SERIES + "\nSELECT * FROM frame")

@@ -31,7 +31,7 @@ from ridelens.plans import inputs
 from ridelens.plans.cleaning_jobs import run_cleaning_stage
 from ridelens.plans.geo_jobs import cached_places, run_geocoding_stage
 from ridelens.session import scratch_path
-from ridelens.sources.tables import read_newest, write_table, write_version
+from ridelens.sources.tables import read_clean_bookings, write_clean_bookings, write_table
 
 STAGES = ("cleaning", "geocoding", "exploration", "mapping", "modelling", "reporting")
 
@@ -65,7 +65,7 @@ def write_outputs(spark: SparkSession, stage: str, tables: dict[str, DataFrame],
 
 def stored_bookings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest version of the clean table."""
-    found = read_newest(spark, os.path.join(out_dir, CLEAN_DIR))
+    found = read_clean_bookings(spark, os.path.join(out_dir, CLEAN_DIR))
     if found is None:
         raise FileNotFoundError(f"no clean booking table under {out_dir}; run the cleaning stage first")
     return found
@@ -169,8 +169,7 @@ def run_modelling_stage(spark: SparkSession, base_dir: str, out_dir: str, foreca
     flags = spark.read.parquet(os.path.join(stage_dir, "anomaly_flags"))
     summary = clustering.cluster_summary(labels, located)
     scored = anomaly.attach_scores(located.drop("anomaly_flag", "anomaly_score"), flags)
-    write_version(scored, os.path.join(out_dir, CLEAN_DIR))
-    scored = stored_bookings(spark, out_dir)
+    scored = write_clean_bookings(scored, os.path.join(out_dir, CLEAN_DIR))
     rest = write_outputs(spark, "modelling", {
         "cluster_summary": summary,
         "cluster_stats": clustering.cluster_stats(labels),

@@ -13,7 +13,7 @@ from ridelens.plans import inputs
 from ridelens.plans.sqltext import clean_bookings_cte, over_clean
 from ridelens.session import scratch_path
 from ridelens.sources.tables import BOOKINGS_TABLE, table_path
-from ridelens.streaming import fare_alerts, incremental_merge, live_demand
+from ridelens.streaming import fare_alerts, incremental_merge, live_demand, sessions
 from ridelens.streaming.common import file_glob
 
 
@@ -38,10 +38,29 @@ def fare_outlier_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return fare_alerts.fare_alerts_result(spark, f"{work}/state")
 
 
-LIVE_HOURLY_ZONE_DEMAND_SQL = "WITH " + clean_bookings_cte(extra=" ingest_ts,") + """,
+def booking_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bursts of booking attempts per customer from the export read as a stream."""
+    work = scratch_path(spark, "booking-sessions")
+    sessions.start_booking_sessions(spark, file_glob(table_path(base_dir, BOOKINGS_TABLE)), f"{work}/log", f"{work}/checkpoint")
+    return sessions.booking_sessions_result(spark, f"{work}/log")
+
+
+_FIRST_ARRIVALS = "WITH " + clean_bookings_cte(extra=" ingest_ts,") + """,
 firsts AS (
   SELECT * FROM typed_lines WHERE booking_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY ingest_ts, row_order) = 1),
+  QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY ingest_ts, row_order) = 1)"""
+
+BOOKING_SESSIONS_SQL = _FIRST_ARRIVALS + """,
+timed AS (SELECT *, booking_date + CAST(booking_time AS TIME) AS bts FROM firsts
+          WHERE booking_date IS NOT NULL AND booking_time IS NOT NULL AND customer_id IS NOT NULL),
+counted AS (SELECT *, CASE WHEN bts <= lag(bts) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens FROM timed
+            WHERE ingest_ts <= bts + INTERVAL 2 HOUR WINDOW w AS (PARTITION BY customer_id ORDER BY bts, booking_id)),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY customer_id ORDER BY bts, booking_id) AS session FROM counted)
+SELECT customer_id, min(bts) AS session_start, max(bts) AS last_attempt, count(*) AS attempts,
+       count(*) FILTER (WHERE status = 'Completed') AS completed
+FROM numbered GROUP BY customer_id, session"""
+
+LIVE_HOURLY_ZONE_DEMAND_SQL = _FIRST_ARRIVALS + """,
 timed AS (SELECT *, booking_date + CAST(booking_time AS TIME) AS bts FROM firsts
           WHERE booking_date IS NOT NULL AND booking_time IS NOT NULL AND pickup_zone IS NOT NULL)
 SELECT pickup_zone, date_trunc('hour', bts) AS window_start, count(*) AS bookings,

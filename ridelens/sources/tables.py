@@ -29,6 +29,7 @@ GAZETTEER_COLUMNS = ("location", "lat", "lon", "cached_seq")
 CANDIDATE_COLUMNS = ("location", "lat", "lon", "rank")
 
 BOOKINGS_TABLE = "ride_bookings"
+PARTNER_TABLE = "partner_bookings"
 GAZETTEER_TABLE = "zone_gazetteer"
 CANDIDATES_TABLE = "geocode_candidates"
 
@@ -131,6 +132,21 @@ def write_version(df: DataFrame, path: str, partition_by: tuple[str, ...] | list
     return own
 
 
+def write_clean_bookings(clean: DataFrame, path: str) -> DataFrame:
+    """Write clean bookings as the next version of the table at ``path``, in a folder per year and month; returns it.
+
+    Each folder gets few files of a good size, however many tasks the bookings come from."""
+    dated = clean.withColumn("year", F.year("booking_date")).hint("rebalance", "year", "month")
+    write_version(dated, path, partition_by=("year", "month"))
+    return read_clean_bookings(clean.sparkSession, path)
+
+
+def read_clean_bookings(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest version written by :func:`write_clean_bookings`, or None."""
+    found = read_newest(spark, path)
+    return None if found is None else found.drop("year")
+
+
 def table_versions(spark: SparkSession, path: str) -> list[str]:
     """Folders of all completely written versions, the newest last."""
     jvm = spark.sparkContext._jvm

@@ -54,11 +54,3 @@ def run_available(query_builder, checkpoint: str):
     if q.exception() is not None:
         raise q.exception()
     return q
-
-
-def booking_ts(date_col: str = "booking_date", time_col: str = "booking_time"):
-    """Booking timestamp (no time zone) from a parsed date and HH:mm:ss time."""
-    d, t = F.col(date_col), F.col(time_col)
-    return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d),
-                                F.substring(t, 1, 2).cast("int"), F.substring(t, 4, 2).cast("int"),
-                                F.substring(t, 7, 2).cast("int"))

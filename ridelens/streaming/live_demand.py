@@ -22,9 +22,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.functions.calendar import booking_ts
 from ridelens.functions.outcomes import is_cancelled, is_completed
 from ridelens.operators.cleaning import parse_fields, with_clean_ids
-from ridelens.streaming.common import booking_ts, read_arrivals, read_batches, run_available
+from ridelens.streaming.common import read_arrivals, read_batches, run_available
 
 LATENESS_SECONDS = 2 * 3600
 

@@ -6,6 +6,7 @@ from ridelens.plans import booking_reports as br
 from ridelens.plans import cleaning_jobs as cj
 from ridelens.plans import cluster_jobs as kj
 from ridelens.plans import geo_jobs as gj
+from ridelens.plans import insight_jobs as ij
 from ridelens.plans import model_jobs as mj
 from ridelens.plans import stream_jobs as sj
 from tests.conftest import ODD, SF, assert_same_rows, duck_for
@@ -45,6 +46,11 @@ CASES = [
     (br.worst_wait_hours, br.WORST_WAIT_HOURS_SQL),
     (br.best_covered_zones, br.BEST_COVERED_ZONES_SQL),
     (br.headline_findings, br.HEADLINE_FINDINGS_SQL),
+    (ij.rebooking_after_cancel, ij.REBOOKING_AFTER_CANCEL_SQL),
+    (ij.fare_vs_last_trip, ij.FARE_VS_LAST_TRIP_SQL),
+    (ij.peak_waiting_customers, ij.PEAK_WAITING_CUSTOMERS_SQL),
+    (ij.booking_cube, ij.BOOKING_CUBE_SQL),
+    (ij.service_area_bookings, ij.SERVICE_AREA_BOOKINGS_SQL),
 ]
 
 
@@ -117,6 +123,7 @@ def test_model_job_matches_reference_sql(spark, duck, job, sql):
 
 STREAM_CASES = [
     (sj.live_hourly_zone_demand, sj.LIVE_HOURLY_ZONE_DEMAND_SQL),
+    (sj.booking_sessions, sj.BOOKING_SESSIONS_SQL),
     (sj.incremental_booking_merge, sj.INCREMENTAL_BOOKING_MERGE_SQL),
     (sj.fare_outlier_alerts, sj.FARE_OUTLIER_ALERTS_SQL),
 ]
