@@ -4,9 +4,9 @@ Benchmark passages are TF-IDF vectors whose word weights come from all
 documents. A randomised singular value decomposition of these vectors gives a
 small latent space. Windows of every document are projected into it and
 compared with all passages by cosine, which finds candidates whatever the word
-order. A candidate counts when enough of the passage's words follow one another
-in the window, or fewer if the words that tell this passage from others, its
-answer, are there.
+order and whichever words were replaced. A candidate counts when enough of the
+passage's words follow one another in the window, or fewer if the words that tell
+this passage from others, its answer, are there.
 
 A few axes cannot hold every passage of a large benchmark. Windows with half of
 a passage's answer are therefore candidates, too, whatever their place in the
@@ -40,14 +40,16 @@ class MatchRules:
     """Least cosine of a reworded passage, and shares of a passage's words that make a match.
 
     The answer of a passage is its words that weigh at least ``answer_weight``
-    times as much as its rarest one. Half of them must be in the window, or
-    ``answer_share`` of them when the text is reworded."""
+    times as much as its rarest one. With ``answer_share`` of them in the window,
+    ``reworded`` of the passage's words are enough. With less than half of them,
+    it takes ``in_order`` of a passage of ``least_words`` words at least."""
 
     cosine: float = 0.3
     in_order: float = 0.7
     reworded: float = 0.45
     answer_weight: float = 0.6
     answer_share: float = 0.8
+    least_words: int = 12
 
 
 @dataclass(frozen=True)
@@ -236,10 +238,12 @@ def _matches(names: np.ndarray, text: np.ndarray, p: Passages, rules: MatchRules
     found, passage = np.nonzero(windows @ p.latent.T >= rules.cosine)
     telling_at = np.flatnonzero((at >= 0) & p.answer[at])
     answered_pairs = np.concatenate(list(_answered(at[telling_at], step[telling_at], one, two, p)))
-    # Without half of its answer no passage matches, so the others need no closer look.
-    close = np.isin(answered_pairs, likely[found] * len(p.items) + passage, assume_unique=True)
+    long = np.fromiter(map(len, p.words), np.int64, len(p.words)) >= rules.least_words
+    close_pairs = likely[found] * len(p.items) + passage
+    pairs = np.union1d(answered_pairs, close_pairs[long[passage]])
+    close = np.isin(pairs, close_pairs, assume_unique=True)
     seen, held = -1, frozenset()
-    for pair, is_close in zip(answered_pairs.tolist(), close.tolist()):
+    for pair, is_close in zip(pairs.tolist(), close.tolist()):
         w, j = divmod(pair, len(p.items))
         t = int(owner[w])
         if w != seen:
@@ -247,11 +251,14 @@ def _matches(names: np.ndarray, text: np.ndarray, p: Passages, rules: MatchRules
             window = names[begin:min(begin + 3 * STEP, int(opening[t] + n_words[t]))].tolist()
             seen, held = w, frozenset(window)
         answered = len(p.answers[j] & held) / len(p.answers[j])
-        if answered < 0.5:
+        least = (rules.reworded if answered >= rules.answer_share else rules.in_order) * len(p.words[j])
+        # Words that the window lacks can't be in order there, which spares most pairs the comparison.
+        if sum(map(held.__contains__, p.words[j].tolist())) < least:
             continue
-        share = common_in_order(p.words[j], window) / len(p.words[j])
-        if share < (rules.reworded if answered >= rules.answer_share else rules.in_order):
+        common = common_in_order(p.words[j], window)
+        if common < least:
             continue
+        share = common / len(p.words[j])
         if share < rules.in_order and not is_close and _cosine(window, p.words[j], p) < rules.cosine:
             continue
         key = int(text[opening[t]]), int(p.items[j])

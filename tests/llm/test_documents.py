@@ -64,6 +64,17 @@ def test_secrets_by_owner(spark):
     assert found[1] == found[2] == []
 
 
+def test_copies_of_a_text_are_no_further_owners(spark):
+    # All credentials here are made up for the test.
+    live, example = "q7Zt9Lk2Xw8Rb4Nv6Mc1", "H5jT3sQ8pW2yE7uK9dF4"
+    rows = [(1, f"x {live}", "a"), (2, f"x {live}", "b"), (2, f"x {live}", "b")]
+    rows += [(10 + i, f"{i} {example}", "a") for i in range(secret_scan.MOST_REPOS + 1)]
+    table = spark.createDataFrame([(*row, 0) for row in rows], "doc_id bigint, text string, source string, live int")
+    found = {r["doc_id"]: [s["kind"] for s in r["findings"]] for r in secret_scan.scan_secrets(table).collect()}
+    assert found == {1: ["owned"], 2: ["owned"]} | {10 + i: [] for i in range(secret_scan.MOST_REPOS + 1)}
+    assert secret_scan.scan_secrets(table.where("false")).collect() == []
+
+
 def test_archives_hold_equal_payloads_once(spark):
     long, short = "<p>é" + "long " * 300, "<p>short"
     rows = [(1, "http://a", long), (2, "http://b\n", long), (7, None, long), (3, "c", short), (4, "c", short), (5, "d", None)]
@@ -112,6 +123,28 @@ def test_benchmark_passages_are_found_even_reworded(spark):
     assert [row["leaks"] for row in none.collect()] == [[], []]
 
 
+def test_latent_space_finds_passages_without_their_rarest_words(spark):
+    r = random.Random(12)
+    words = ["".join(r.choices("abcdefghij", k=r.randint(3, 8))) for _ in range(2000)]
+    share = [1 / (n + 20) for n in range(len(words))]  # as in prose, few words make up most of a text
+
+    def fill(k):
+        return r.choices(words, share, k=k)
+
+    items, docs = [], [(1000 + i, " ".join(fill(200))) for i in range(200)]
+    for i in range(60):
+        own = fill(45)
+        rarest = sorted({w for w in own}, key=words.index)[-12:]
+        gone = set(r.sample(rarest, 7))
+        items.append((i, " ".join(own)))
+        docs.append((i, " ".join([*fill(60), *(fill(1)[0] if w in gone else w for w in own), *fill(60)])))
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                                       spark.createDataFrame(items, "item_id bigint, text string"))
+    got = {row["doc_id"]: {x["item_id"] for x in row["leaks"]} for row in found.collect()}
+    assert sum(i in got[i] for i, _ in items) >= 54
+    assert not any(got[i] for i in got if i >= 1000)
+
+
 def test_copies_are_found_among_far_more_passages_than_axes(spark):
     r = random.Random(4)
     words = ["".join(r.choices("abcdefghij", k=r.randint(3, 8))) for _ in range(6000)]
