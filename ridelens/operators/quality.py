@@ -3,10 +3,13 @@ outliers, missing values, consistency flags, profile and filter domains."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.outcomes import is_cancelled, is_completed, positive
+from ridelens.functions.parsing import parse_date, parse_number, parse_time
+from ridelens.functions.text import WHITESPACE, null_if_token, strip_chars
+from ridelens.operators.cleaning import NUMERIC_COLUMNS
 
 # Business targets for the four outcome rates, and the allowed absolute gap.
 KPI_TARGETS = (
@@ -94,3 +97,29 @@ def filter_domains(df: DataFrame, cols=("vehicle_type", "pickup_zone")) -> DataF
         F.struct(F.lit(c).alias("domain"), F.col(c).cast("string").alias("value")) for c in cols
     ])).alias("d")).select("d.*")
     return long.where(F.col("value").isNotNull()).distinct()
+
+
+SPELLED_COLUMNS = ("status", "vehicle_type", "payment_method", "pickup_zone", "drop_zone")
+
+
+def source_value_errors(raw: DataFrame) -> DataFrame:
+    """Delivered values that cleaning can't read, or that spell a commoner value differently.
+
+    One row per field and value as delivered, with the number of lines that hold it.
+    Lines with equal ``row_order`` are copies of one line, and missing values are no
+    errors. Values that differ only in case or outer white space are spellings of one value;
+    ``suggested`` is the one on most lines, and of several the first in code point order."""
+    parsers = {"booking_date": parse_date, "booking_time": parse_time} | dict.fromkeys(NUMERIC_COLUMNS, parse_number)
+    lines = raw.dropDuplicates(["row_order"])
+    unread = [F.struct(F.lit(c).alias("field"), F.when(parse(F.col(c)).isNull(), null_if_token(F.col(c))).alias("value"),
+                       F.lit(True).alias("unreadable")) for c, parse in parsers.items()]
+    spelled = [F.struct(F.lit(c).alias("field"), null_if_token(F.col(c)).alias("value"), F.lit(False).alias("unreadable"))
+               for c in SPELLED_COLUMNS]
+    counts = (lines.select(F.inline(F.array(*unread, *spelled))).where("value is not null")
+                   .groupBy("field", "value", "unreadable").agg(F.count("*").alias("lines")))
+    same = Window.partitionBy("field", "unreadable", F.when(~F.col("unreadable"), F.lower(strip_chars(F.col("value"), WHITESPACE))))
+    preferred = F.first("value").over(same.orderBy(F.desc("lines"), "value"))
+    found = counts.withColumn("suggested", F.when(~F.col("unreadable"), preferred))
+    return found.where("unreadable or value != suggested").select(
+        "field", "value", F.when(F.col("unreadable"), "unreadable").otherwise("spelling").alias("problem"), "suggested",
+        F.col("lines").cast("bigint").alias("lines"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators import cleaning, quality
 from ridelens.plans import inputs
-from ridelens.plans.sqltext import clean_id, over_clean
+from ridelens.plans.sqltext import clean_id, date, nt, num, over_clean, time
 from ridelens.sources.tables import write_clean_bookings
 
 
@@ -55,6 +55,11 @@ def dropped_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.dropped_corrections(inputs.raw_bookings(spark, base_dir))
 
 
+def source_value_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered values that the booking system's owners should mend."""
+    return quality.source_value_errors(inputs.raw_bookings(spark, base_dir))
+
+
 def run_cleaning_stage(spark: SparkSession, base_dir: str, clean_path: str) -> dict[str, DataFrame]:
     """Write the clean table as its next version and return the quality
     reports, each computed from the written table."""
@@ -122,3 +127,15 @@ FILTER_DOMAINS_SQL = over_clean("""
 SELECT DISTINCT 'vehicle_type' AS domain, vehicle_type AS value FROM clean_bookings WHERE vehicle_type IS NOT NULL
 UNION
 SELECT DISTINCT 'pickup_zone', pickup_zone FROM clean_bookings WHERE pickup_zone IS NOT NULL""")
+
+_UNREADABLE = {"booking_date": date, "booking_time": time} | dict.fromkeys(cleaning.NUMERIC_COLUMNS, num)
+SOURCE_VALUE_ERRORS_SQL = (
+    "WITH lines AS (SELECT * FROM ride_bookings QUALIFY row_number() OVER (PARTITION BY row_order) = 1), v AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS field, {c} AS value, 'unreadable' AS problem FROM lines WHERE {nt(c)} IS NOT NULL AND {parse(c)} IS NULL"
+                         for c, parse in _UNREADABLE.items())
+    + " UNION ALL " + " UNION ALL ".join(f"SELECT '{c}', {c}, 'spelling' FROM lines WHERE {nt(c)} IS NOT NULL"
+                                         for c in quality.SPELLED_COLUMNS) + """),
+c AS (SELECT field, value, problem, count(*) AS lines FROM v GROUP BY 1, 2, 3),
+s AS (SELECT *, CASE WHEN problem = 'spelling' THEN first_value(value) OVER (
+        PARTITION BY field, problem, lower(trim(value, E' \\t\\n\\x0B\\f\\r')) ORDER BY lines DESC, value) END AS suggested FROM c)
+SELECT field, value, problem, suggested, lines FROM s WHERE problem = 'unreadable' OR value <> suggested""")

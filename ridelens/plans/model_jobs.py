@@ -6,8 +6,9 @@ import os
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridelens.operators import anomaly, distributions, forecast, geo, metrics
+from ridelens.operators import anomaly, cancel_risk, distributions, forecast, geo, metrics
 from ridelens.plans import inputs
 from ridelens.plans.sqltext import over_clean
 from ridelens.session import checkpoint_root, scratch_path
@@ -139,6 +140,27 @@ def driver_shift_plan(spark: SparkSession, base_dir: str) -> DataFrame:
                                       forecast.forecast_demand(series, forecast.forecast_frame(series)), series)
 
 
+def cancel_risk_scores(spark: SparkSession, base_dir: str, days: int = 30, folder: str | None = None) -> DataFrame:
+    """Each booking's chance of being cancelled on the last ``days`` calendar days, learned from all days before.
+
+    ``folder`` gets the ``model`` and its ``log_loss`` beside that of the constant share of cancelled bookings;
+    without one, a new folder under the shared checkpoint folder does. The chance is NULL when there are no earlier bookings."""
+    folder = folder or scratch_path(spark, "cancel-risk")
+    cancel_risk.known_when_booked(inputs.clean(spark, base_dir)).write.parquet(f"{folder}/bookings")
+    bookings = spark.read.parquet(f"{folder}/bookings")
+    last = bookings.agg(F.max("booking_date")).first()[0]
+    recent = F.col("booking_date") > F.date_sub(F.lit(last).cast("date"), days)
+    earlier = bookings.where(~recent)
+    share = earlier.agg(F.avg(F.col("cancelled").cast("double"))).first()[0]
+    if share is None:
+        return bookings.select("booking_id", "booking_date", "cancelled", F.lit(None).cast("double").alias("cancel_probability"))
+    model = cancel_risk.fit_cancel_risk(earlier)
+    model.write().save(f"{folder}/model")
+    scored = cancel_risk.cancel_risk(model, bookings.where(recent))
+    cancel_risk.log_loss(scored, share).write.parquet(f"{folder}/log_loss")
+    return scored
+
+
 def _stand_in_forecast(spark, base_dir):
     series = _eligible(spark, base_dir)
     return forecast.weekday_profile_forecast(forecast.forecast_frame(series), series), series

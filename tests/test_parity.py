@@ -20,6 +20,7 @@ CASES = [
     (cj.consistency_summary, cj.CONSISTENCY_SUMMARY_SQL),
     (cj.dataset_profile, cj.DATASET_PROFILE_SQL),
     (cj.filter_domains, cj.FILTER_DOMAINS_SQL),
+    (cj.source_value_errors, cj.SOURCE_VALUE_ERRORS_SQL),
     (br.fleet_performance, br.FLEET_PERFORMANCE_SQL),
     (br.kpi_summary, br.KPI_SUMMARY_SQL),
     (br.dashboard_kpis, br.DASHBOARD_KPIS_SQL),

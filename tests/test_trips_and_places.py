@@ -7,10 +7,11 @@ import random
 import tempfile
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from ridelens.functions.parsing import parse_date, parse_number, parse_time
-from ridelens.operators import areas, forecast, metrics, reach, trips, zone_names
+from ridelens.operators import areas, cancel_risk, forecast, metrics, reach, trips, zone_names
 from ridelens.operators.ordering import with_neighbour
 from ridelens.plans import geo_jobs, inputs, insight_jobs, model_jobs
 from ridelens.sources.tables import RAW_TEXT_COLUMNS, read_clean_bookings, table_versions, write_clean_bookings
@@ -179,3 +180,18 @@ def test_sessions_are_the_same_after_a_stop(spark):
     assert seen[0] == [("c", at(8, 0), at(8, 0), 1, 0), ("c", at(9, 0), at(9, 0), 1, 1)]
     assert seen[1] == [("c", at(8, 0), at(9, 0), 3, 1)]
     assert seen[2] == [("c", at(8, 0), at(9, 0), 3, 1), ("c", at(11, 30, 1), at(11, 30, 1), 1, 1)]
+
+
+def test_cancellation_risk_beats_the_constant_share(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="ridelens-risk-"), "run")
+    scored = model_jobs.cancel_risk_scores(spark, SF, folder=folder).collect()
+    report = spark.read.parquet(f"{folder}/log_loss").first()
+    assert report["bookings"] == len(scored) > 500 and report["log_loss"] <= 1.02 * report["constant_log_loss"]
+    assert all(0 <= r["cancel_probability"] <= 1 for r in scored)
+    bookings = spark.read.parquet(f"{folder}/bookings").where("vehicle_type is not null")
+    always = cancel_risk.fit_cancel_risk(bookings.withColumn("cancelled", F.col("vehicle_type") == "Bike"))
+    found = cancel_risk.cancel_risk(always, bookings).join(bookings.select("booking_id", "vehicle_type"), "booking_id")
+    ends = {r["bike"]: (r["low"], r["high"]) for r in found.groupBy((F.col("vehicle_type") == "Bike").alias("bike")).agg(
+        F.min("cancel_probability").alias("low"), F.max("cancel_probability").alias("high")).collect()}
+    assert ends[True][0] > ends[False][1]
+    assert PipelineModel.load(f"{folder}/model").stages
