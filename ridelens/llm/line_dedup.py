@@ -33,6 +33,19 @@ def _reach(sizes: Column, at: Column, step: int, min_chars: int) -> Column:
     return F.when(F.element_at(sizes, at) >= min_chars, F.lit(1)).otherwise(several)
 
 
+def _window(first: Column, last: Column) -> Column:
+    """The numbers of a window's first and last line as one number."""
+    return F.shiftleft(first.cast("bigint"), 32) + last
+
+
+def _first(window: Column) -> Column:
+    return F.shiftright(window, 32).cast("int")
+
+
+def _last(window: Column) -> Column:
+    return (window - F.shiftleft(F.shiftright(window, 32), 32)).cast("int")
+
+
 def repeated_runs(docs: DataFrame, min_chars: int, min_line_chars: int) -> DataFrame:
     """(key, first, last): maximal runs of lines to delete, numbered from 1.
 
@@ -46,17 +59,16 @@ def repeated_runs(docs: DataFrame, min_chars: int, min_line_chars: int) -> DataF
         # Indentation says nothing, so it does not count here.
         F.transform(lines, lambda x: F.length(F.btrim(x, F.lit(" \t\r"))) >= min_line_chars).alias("alone"))
     numbers = F.sequence(F.lit(1), F.size("sizes"))
-    ahead = F.transform(numbers, lambda i: F.struct(
-        i.alias("first"), (i + _reach(F.col("sizes"), i, 1, min_chars) - 1).alias("last")))
-    back = F.transform(numbers, lambda i: F.struct(
-        (i - _reach(F.col("sizes"), i, -1, min_chars) + 1).alias("first"), i.alias("last")))
+    # Windows are single numbers here, so that those of a very long text are told apart by their hashes.
+    ahead = F.transform(numbers, lambda i: _window(i, i + _reach(F.col("sizes"), i, 1, min_chars) - 1))
+    back = F.transform(numbers, lambda i: _window(i - _reach(F.col("sizes"), i, -1, min_chars) + 1, i))
     # Lines that are windows of their own need no others: a window of nothing else repeats only if each of them does.
     several = F.filter(F.array_distinct(F.concat(ahead, back)), lambda w: F.exists(
-        F.slice("alone", w.first, w.last - w.first + 1), lambda x: ~x))
-    single = F.transform(F.filter(numbers, lambda i: F.element_at("alone", i)),
-                         lambda i: F.struct(i.alias("first"), i.alias("last")))
-    windows = hashed.select("key", "doc", "hashes", F.explode(F.concat(several, single)).alias("w")).where(
-        F.col("w.first").isNotNull() & F.col("w.last").isNotNull())
+        F.slice("alone", _first(w), _last(w) - _first(w) + 1), lambda x: ~x))
+    single = F.transform(F.filter(numbers, lambda i: F.element_at("alone", i)), lambda i: _window(i, i))
+    window = F.struct(_first(F.col("n")).alias("first"), _last(F.col("n")).alias("last")).alias("w")
+    windows = hashed.select("key", "doc", "hashes", F.explode(F.concat(several, single)).alias("n")).select(
+        "key", "doc", "hashes", window)
     inside = F.slice("hashes", F.col("w.first"), F.col("w.last") - F.col("w.first") + 1)
     prints = windows.select("key", F.struct("doc", "key", F.col("w.first").alias("first")).alias("place"),
                             F.col("w.first").alias("first"), F.col("w.last").alias("last"),

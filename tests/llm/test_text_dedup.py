@@ -137,3 +137,11 @@ def test_fm_index_finds_all_places():
             places = [start + i for start, piece in zip([0, *ends], pieces)
                       for i in range(len(piece) - size + 1) if (piece[i:i + size] == wanted).all()]
             assert sorted(index.places[low[0]:high[0]].tolist()) == places
+
+
+def test_texts_with_very_many_lines(spark):
+    own = [f"{i} is line {i * 7}" for i in range(40_000)]
+    again = "\n".join(own[20_000:20_050])
+    docs = spark.createDataFrame([(1, "\n".join(own)), (2, f"start\n{again}\nend")], "doc_id bigint, text string")
+    found = {r["doc_id"]: (r["n_lines"], r["n_removed"], len(r["text"])) for r in dedupe_lines(docs).collect()}
+    assert found == {1: (40_000, 0, len("\n".join(own))), 2: (52, 50, len("start\nend"))}
