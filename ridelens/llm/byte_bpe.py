@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import islice, pairwise
+from itertools import batched, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # per Python worker; the memory starts afresh when it holds too many.
 SHORT_PIECE = 100
 LEARNED_AT_ONCE = 100_000
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 120_000
+ROWS_AT_ONCE = 256
 SPLIT_CHARACTERS = 500_000  # of texts split at once; a longer text is split alone
 
 
@@ -292,18 +293,22 @@ class ByteBpe:
         number[~small] = [numbers.setdefault(data[i:j], len(numbers)) for i, j in zip(at, to)]
         return number, counts
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Token ids of each text as consecutive little-endian unsigned 32-bit integers."""
         waiting, together, size = [], [], 0
-        for n, text in enumerate(texts, 1):
+        for text in texts:
             together.append(text)
             size += len(text)
-            if size >= SPLIT_CHARACTERS or n == len(texts):
+            if size >= SPLIT_CHARACTERS:
                 waiting.append(self._split(together))
                 together, size = [], 0
-                if len(self._numbers) - len(self._ids) >= LEARNED_AT_ONCE or n == len(texts):
+                if len(self._numbers) - len(self._ids) >= LEARNED_AT_ONCE:
                     yield from self._written(waiting)
                     waiting = []
+        if together:
+            waiting.append(self._split(together))
+        if waiting:
+            yield from self._written(waiting)
 
     def _written(self, split: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[bytes]:
         self._learn()
@@ -326,6 +331,12 @@ class ByteBpe:
         return self._bytes[np.repeat(shift, length) + np.arange(length.sum())].tobytes()
 
 
+def _in_parts(values: Iterable[bytes]) -> pa.Array:
+    """A column from an iterator, of which only a few values exist apart from the column at any time."""
+    parts = [pa.array(part, pa.binary()) for part in batched(values, ROWS_AT_ONCE)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+
+
 @lru_cache(maxsize=2)
 def _codec(rank_file: bytes) -> ByteBpe:
     return ByteBpe(rank_file)
@@ -346,7 +357,7 @@ def encode_text(spark: SparkSession, rank_file: bytes, text: Column) -> Column:
 
     @F.arrow_udf(BinaryType())
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(_codec(shared.value).encode([t or "" for t in texts.to_pylist()]), pa.binary())
+        return _in_parts(_codec(shared.value).encode(t.as_py() or "" for t in texts))
 
     return encode(text)
 
@@ -358,6 +369,6 @@ def decode_ids(spark: SparkSession, rank_file: bytes, ids: Column) -> Column:
     @F.arrow_udf(BinaryType())
     def decode(packed: pa.Array) -> pa.Array:
         decode_one = _codec(shared.value).decode
-        return pa.array((decode_one(x.as_py() or b"") for x in packed), pa.binary())
+        return _in_parts(decode_one(x.as_py() or b"") for x in packed)
 
     return decode(ids)
