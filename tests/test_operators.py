@@ -255,6 +255,22 @@ def test_dbscan_equals_brute_force(spark, seed):
     assert [got[f"B{i}"] for i in range(len(pts))] == list(zip(want, core))
 
 
+def test_linked_cells_equal_all_pairs_when_boxes_are_halved(spark):
+    rnd = random.Random(5)
+    pts = [(28.5 + rnd.random() * 0.03, 77.0 + rnd.random() * 0.03) for _ in range(120)]
+    side = 0.5
+    cores = spark.createDataFrame([(i, *p) for i, p in enumerate(pts)], "pid long, lat double, lon double").withColumn(
+        "cell", clustering._box(side))
+    cell = {r.pid: tuple(r.cell) for r in cores.collect()}
+    near = clustering.haversine_km(F.col("a.lat"), F.col("a.lon"), F.col("b.lat"), F.col("b.lon")) <= 1.0
+    want = {tuple(sorted((cell[r.p], cell[r.q]))) for r in cores.alias("a").join(cores.alias("b"), near).select(
+        F.col("a.pid").alias("p"), F.col("b.pid").alias("q")).collect() if cell[r.p] != cell[r.q]}
+    adjacent = clustering._adjacent_cells(cores.select("cell").distinct())
+    for most in (1, 4, 10_000):
+        got = clustering.linked_cells(cores, adjacent, 1.0, side, most_compared=most).collect()
+        assert {(tuple(r.cell), tuple(r.other)) for r in got} == want
+
+
 def test_dbscan_small_cases(spark):
     pts = [(28.5, 77.0)] * 50 + [(29.5, 78.0)] * 49
     got = clustering.dbscan(_located_rows(spark, pts)).groupBy("cluster").count().collect()
