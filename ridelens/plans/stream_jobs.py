@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelens.plans import inputs
 from ridelens.plans.sqltext import clean_bookings_cte, over_clean
 from ridelens.session import scratch_path
-from ridelens.sources.tables import BOOKINGS_TABLE, table_path
-from ridelens.streaming import fare_alerts, incremental_merge, live_demand, sessions
+from ridelens.sources.tables import BOOKINGS_TABLE, PARTNER_TABLE, table_path
+from ridelens.streaming import alert_history, fare_alerts, incremental_merge, live_demand, sessions
 from ridelens.streaming.common import file_glob
 
 
@@ -38,6 +38,14 @@ def fare_outlier_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return fare_alerts.fare_alerts_result(spark, f"{work}/state")
 
 
+def fare_alert_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each fare alert over own and partner bookings as first raised, and whether late lines have withdrawn it."""
+    work = scratch_path(spark, "alert-history")
+    sources = [file_glob(table_path(base_dir, table)) for table in (BOOKINGS_TABLE, PARTNER_TABLE)]
+    alert_history.start_alert_history(spark, sources, f"{work}/state", f"{work}/checkpoint")
+    return alert_history.alert_history(spark, f"{work}/state")
+
+
 def booking_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bursts of booking attempts per customer from the export read as a stream."""
     work = scratch_path(spark, "booking-sessions")

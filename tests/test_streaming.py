@@ -2,15 +2,17 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from ridelens.sources.tables import RAW_TEXT_COLUMNS
-from ridelens.streaming import fare_alerts, incremental_merge, live_demand
+from ridelens.streaming import alert_history, fare_alerts, incremental_merge, live_demand
 
 
 def _line(row_order, ingest, booking_id, zone, status="Completed", time="10:15:00"):
@@ -108,6 +110,56 @@ def test_fare_alerts_do_not_depend_on_batches_or_stops(spark, monkeypatch):
     assert len(raised) == len(set(raised)) and {"HIGH", "MID"} <= set(raised)
 
 
+def _history_day_by_day(lines, days, k):
+    """All standing alerts after each arrival day, worked out anew, for comparison."""
+    raised, standing = {}, set()
+    for today in sorted({line["ingest_ts"].date() for line in lines}):
+        known = {}
+        for line in sorted(lines, key=lambda x: x["row_order"]):
+            if line["ingest_ts"].date() <= today:
+                known.setdefault(line["booking_id"].strip('"'), line)
+        standing = set()
+        for name, line in known.items():
+            if "null" in (line["fare"], line["vehicle_type"]):
+                continue
+            date = dt.date.fromisoformat(line["booking_date"])
+            reference = [float(x["fare"]) for x in known.values() if x["fare"] != "null" and x["vehicle_type"] == line["vehicle_type"]
+                         and 1 <= (date - dt.date.fromisoformat(x["booking_date"])).days <= days]
+            if reference:
+                q1, q3 = np.percentile(reference, [25, 75])
+                if float(line["fare"]) > q3 + k * (q3 - q1):
+                    standing.add(name)
+                    raised.setdefault(name, (today, date, line["vehicle_type"], float(line["fare"]), round(q3 + k * (q3 - q1), 6)))
+    return {name: (*alert, name not in standing) for name, alert in raised.items()}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_alert_history_equals_all_alerts_of_each_day(spark, seed):
+    r = random.Random(seed)
+    lines = []
+    for n in range(260):
+        day = r.randint(1, 14)
+        arrival = day + r.choice((0, 0, 0, 1, 2, 9))
+        lines.append({**_fare_line(0, r.choice((f"RB{n}", f"RB{r.randint(0, 259)}")), day, r.choice((r.randint(80, 200), r.randint(80, 900)))),
+                      "ingest_ts": dt.datetime(2024, 3, arrival, 9), "vehicle_type": r.choice(("Auto", "Auto", "Mini", "null"))})
+    for line, order in zip(lines, r.sample(range(1000), len(lines))):
+        line["row_order"] = order
+    lines[7]["fare"] = "null"
+    want = _history_day_by_day(lines, 4, 0.5)
+    assert {alert[-1] for alert in want.values()} == {True, False}
+    lines += lines[:20]  # exact repeats change nothing
+    for last_days in ((31,), (6, 7, 31)):
+        state, done = tempfile.mkdtemp(prefix="history-"), 0
+        for number, last in enumerate(last_days):
+            batch = _fares(spark, [x for x in lines if done < x["ingest_ts"].day <= last])
+            for _ in range(1 + (number == 1)):  # one batch is replayed, as after a stop
+                alert_history.process_batch(spark, batch, state, number, 4, 0.5)
+            done = last
+        got = alert_history.alert_history(spark, state, 4, 0.5).collect()
+        assert len(got) == len(want)
+        assert {x.booking_id: (x.raised_on, x.booking_date, x.vehicle_type, x.fare, round(x.upper_fence, 6), x.withdrawn) for x in got} == want
+
+
 def test_merge_takes_lines_that_arrive_later_on_a_committed_day(spark):
     def day(d, hour):
         return dt.datetime(2024, 3, d, hour)
