@@ -27,7 +27,7 @@ from pyspark.sql.types import BinaryType
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pieces up to this many bytes are merged together. Different pieces are remembered
-# per Python worker; the memory starts afresh when it holds too many.
+# per Python worker; the rare ones are forgotten when there are too many.
 SHORT_PIECE = 100
 LEARNED_AT_ONCE = 100_000
 REMEMBERED_PIECES = 120_000
@@ -248,11 +248,18 @@ class ByteBpe:
         self._offset = np.cumsum(self._length) - self._length
         self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self._pair_ranks = PairRanks(self.ranks)
-        self._forget()
-
-    def _forget(self) -> None:
         self._numbers: dict[bytes, int] = {}  # of all pieces met
         self._ids: list[bytes] = []  # of the pieces merged so far, by their numbers
+        self._uses = np.zeros(0, np.int64)  # of the same pieces
+
+    def _forget_rare(self) -> None:
+        """Keep the pieces used most, and none used only once; older uses count half from then on."""
+        often = np.argsort(-self._uses, kind="stable")[:REMEMBERED_PIECES // 2]
+        kept = np.sort(often[self._uses[often] > 1])
+        pieces = list(self._numbers)
+        self._numbers = {pieces[i]: number for number, i in enumerate(kept.tolist())}
+        self._ids = [self._ids[i] for i in kept.tolist()]
+        self._uses = self._uses[kept] // 2
 
     def _learn(self) -> None:
         """Find the ids of the pieces met since the last time."""
@@ -315,8 +322,11 @@ class ByteBpe:
         known = np.frombuffer(b"".join(self._ids), "<u4")
         count = np.fromiter(map(len, self._ids), np.int64, len(self._ids)) // 4
         first = np.cumsum(count) - count
+        self._uses = np.append(self._uses, np.zeros(len(self._ids) - len(self._uses), np.int64))
+        for number, _ in split:
+            self._uses += np.bincount(number, minlength=len(self._ids))
         if len(self._ids) > REMEMBERED_PIECES:
-            self._forget()
+            self._forget_rare()
         for number, pieces in split:
             n = count[number]
             ends = np.append(0, np.cumsum(n))
