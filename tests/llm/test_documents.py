@@ -33,6 +33,17 @@ def test_tokens_equal_those_of_a_known_encoder(spark):
         assert bytes(row["back"]) == text.encode()
 
 
+def test_tokens_stay_right_while_rare_pieces_are_forgotten(monkeypatch):
+    rank_file = byte_bpe.read_rank_file(RANKS)
+    texts = [" ".join(f"common{i % 7} piece{i * 31 + n} w{n % 5}xyz" for n in range(40)) for i in range(60)] + [""]
+    want = list(byte_bpe.ByteBpe(rank_file).encode(texts))
+    for name, small in (("REMEMBERED_PIECES", 50), ("LEARNED_AT_ONCE", 20), ("SPLIT_CHARACTERS", 300)):
+        monkeypatch.setattr(byte_bpe, name, small)
+    codec = byte_bpe.ByteBpe(rank_file)
+    assert [ids for i in range(0, len(texts), 9) for ids in codec.encode(texts[i:i + 9])] == want
+    assert len(codec._ids) == len(codec._numbers) == len(codec._uses) <= 50
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(f"{SMALL}/documents.parquet").select("doc_id", "text", "lang")
     held_out = F.col("doc_id") % 4 == 0
