@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.sequences import anchored_runs, byte_names, chunks, key_filter, likely, repeated_keys, spaced, triples
+from ridelens.llm.sequences import anchored_runs, byte_names, chunks, key_filter, likely, repeated_keys, spaced, triples, whole_groups
 from ridelens.session import scratch_path
 
 LENGTH = 200  # bytes of a string that must not occur twice
@@ -59,8 +59,14 @@ def _sampled_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _repeated_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """First and last start of a string that occurs in another context, for contexts that occur once.
 
-    All contexts of an anchor are in one partition, and equal strings have equal
-    anchors. Contexts that occur more than once are there once, to compare with."""
+    All contexts of an anchor are in one partition, sorted by anchor, and equal
+    strings have equal anchors: those of a few anchors are compared at a time.
+    Contexts that occur more than once are there once, to compare with."""
+    for group in whole_groups(batches, "anchor"):
+        yield from _repeated_in_group(group)
+
+
+def _repeated_in_group(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names, number, distance, rows = [], [], [], []
     seen = 0
     for batch in batches:
@@ -143,7 +149,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     spans = "doc bigint, tag int, start bigint, end bigint"
     busy = F.col("several") > MOST_CONTEXTS
-    found = whole.unionByName(pieces(wanted.where(~busy)).repartition("anchor").mapInArrow(_repeated_starts, spans))
+    compared = pieces(wanted.where(~busy)).repartition("anchor").sortWithinPartitions("anchor")
+    found = whole.unionByName(compared.mapInArrow(_repeated_starts, spans))
     if wanted.where(busy).isEmpty():
         return found
     each = stored(pieces(wanted.where(busy)).mapInArrow(

@@ -27,6 +27,8 @@ _BYTE_NAMES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint6
 _SPACE = np.isin(np.arange(256), (32, *range(9, 14)))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+# A task compares the stretches of a few anchors at a time: about this many bytes of rows.
+GROUP_BYTES = 2 << 20
 # The filter below never has more bits than this (32 MB), whatever the number of keys.
 MOST_FILTER_BITS = 1 << 28
 
@@ -44,6 +46,25 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first += n
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[pa.RecordBatch]]:
+    """Rows in pieces of about ``GROUP_BYTES`` that never part rows of one key; ``batches`` are sorted by it."""
+    held: list[pa.RecordBatch] = []
+    size, last = 0, None
+    for batch in batches:
+        if size >= GROUP_BYTES:
+            same = int(np.searchsorted(np.asarray(batch[key]), last, "right"))
+            held.append(batch.slice(0, same))
+            if same == batch.num_rows:
+                continue
+            yield held
+            held, size, batch = [], 0, batch.slice(same)
+        if batch.num_rows:
+            held.append(batch)
+            size, last = size + batch.nbytes, batch[key][-1].as_py()
+    if held:
+        yield held
+
+
 def triples(names: np.ndarray, step: int) -> np.ndarray:
     """Names of the three stretches that start here, ``step`` and twice ``step`` further on."""
     return spaced(names, 0, step, 2 * step)
@@ -147,11 +168,11 @@ def key_filter(keys: DataFrame, key: str) -> Broadcast:
     bits = min(MOST_FILTER_BITS, 1 << max(16, (16 * keys.count()).bit_length()))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(bits, bool)
+        seen = np.zeros(bits // 8, np.uint8)
         for batch in batches:
             for at in _filter_places(np.asarray(batch.column(0)), bits):
-                seen[at] = True
-        yield pa.RecordBatch.from_pydict({"bits": [np.packbits(seen).tobytes()]})
+                np.bitwise_or.at(seen, at >> np.uint64(3), np.uint8(128) >> (at & np.uint64(7)).astype(np.uint8))
+        yield pa.RecordBatch.from_pydict({"bits": [seen.tobytes()]})
 
     marks = np.zeros(bits // 8, np.uint8)
     for (part,) in keys.select(key).coalesce(4).mapInArrow(mark, "bits binary").toLocalIterator():

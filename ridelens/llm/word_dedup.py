@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ridelens.llm.byte_dedup import text_key
 from ridelens.llm.fm_index import FmIndex
-from ridelens.llm.sequences import anchored_runs, chunks, key_filter, likely, may_repeat, repeated_keys, spaced, triples, words
+from ridelens.llm.sequences import anchored_runs, chunks, key_filter, likely, may_repeat, repeated_keys, spaced, triples, whole_groups, words
 from ridelens.session import scratch_path
 
 WINDOW = 20  # words of a passage
@@ -97,7 +97,14 @@ def earlier_matches(names: np.ndarray, ends: np.ndarray, starts: np.ndarray, pla
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of words in the stretches of a shard that occur earlier in another of its stretches."""
+    """Spans of words in the stretches of a shard that occur earlier in another of its stretches.
+
+    Rows are sorted by anchor; a shard has those of a few anchors, so its index stays small."""
+    for shard in whole_groups(batches, "anchor"):
+        yield from _search_shard(shard)
+
+
+def _search_shard(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names, starts, ends, rows = [], [], [], []
     total = 0
     for batch in batches:
@@ -184,7 +191,8 @@ def earlier_spans(docs: DataFrame) -> DataFrame:
             "doc", "tag", "r.anchor", "r.first", "r.starts", F.substring("all", F.col("r.from_byte") + 1, F.col("r.n_bytes")).alias("bytes"))
 
     busy = F.col("several") > MOST_CONTEXTS
-    searched = pieces(wanted.where(~busy)).repartition("anchor").mapInArrow(_search, "doc bigint, tag int, start bigint, end bigint")
+    searched = pieces(wanted.where(~busy)).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _search, "doc bigint, tag int, start bigint, end bigint")
     found = copies.unionByName(searched)
     if wanted.where(busy).isEmpty():
         return found

@@ -2,8 +2,10 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ridelens.llm import byte_dedup, word_dedup
@@ -123,6 +125,31 @@ def test_odd_tables(spark, remove):
     assert remove(clashing).count() == 4
 
 
+@pytest.mark.parametrize("find", [word_dedup._search, byte_dedup._repeated_starts])
+def test_memory_of_a_comparison_does_not_grow_with_its_partition(find):
+    def batches(anchors):
+        """Made-up stretches: two of each anchor share all but their first word."""
+        for a in range(0, anchors, 500):
+            own = np.repeat(np.arange(a, a + 500), 2)
+            words = [" ".join(hashlib.md5(b"%d %d" % (i, k)).hexdigest()[:9] for k in range(30)) for i in range(a, a + 500)]
+            texts = [t for w in words for t in ("first " + w, "other " + w)]
+            n = len(own)
+            yield pa.RecordBatch.from_pydict({
+                "doc": np.arange(2 * a, 2 * a + n), "tag": np.zeros(n, np.int32), "anchor": own, "first": np.zeros(n, np.int32),
+                "starts": np.full(n, 12, np.int32), "once": np.ones(n, bool), "bytes": pa.array([t.encode() for t in texts], pa.binary())})
+
+    def peak(anchors):
+        tracemalloc.start()
+        found = sum(b.num_rows for b in find(batches(anchors)))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return found, most
+
+    small, large = peak(6_000), peak(24_000)
+    assert large[0] == 4 * small[0] > 0
+    assert large[1] < 1.5 * small[1]
+
+
 def test_fm_index_finds_all_places():
     r = np.random.default_rng(1)
     for _ in range(40):
