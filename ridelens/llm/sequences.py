@@ -186,11 +186,11 @@ def likely(key: Column, marks: Broadcast) -> Column:
 
 
 def repeated_keys(rows: DataFrame, key: str) -> tuple[DataFrame, Broadcast]:
-    """Keys (bigint) that occur in two rows at least, and a filter for them.
+    """Keys (bigint) that occur in two rows at least with their number of rows ``n``, and a filter for them.
 
     Most keys of a corpus occur once. The filter drops nearly all of their rows
     where they are read, so that few are shuffled for the exact join."""
     path = scratch_path(rows.sparkSession, "repeated-keys")
-    rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key).write.parquet(path)
+    rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").write.parquet(path)
     repeated = rows.sparkSession.read.parquet(path)
     return repeated, key_filter(repeated, key)

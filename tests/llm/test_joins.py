@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+import pytest
 
+from ridelens.llm import ngram_join
 from ridelens.llm.embedding_dups import link_embeddings
 from ridelens.llm.ngram_join import join_similar
 
@@ -22,7 +24,9 @@ def _components(ids, linked):
     return {i: find(i) for i in ids}
 
 
-def test_similar_texts_are_linked(spark):
+@pytest.mark.parametrize("most", [10_000, 2])
+def test_similar_texts_are_linked(spark, monkeypatch, most):
+    monkeypatch.setattr(ngram_join, "MOST_SHARING", most)
     r = random.Random(9)
     words = ["".join(r.choices("abcdefgh", k=r.randint(2, 6))) for _ in range(300)]
     texts = []
@@ -50,6 +54,24 @@ def test_similar_texts_are_linked(spark):
             assert (got[i]["n_shingles"], got[i]["n_links"], got[i]["component_id"]) == (len(own), links, whole[i])
 
 
+def test_texts_that_share_single_passages_form_no_group(spark, monkeypatch):
+    r = random.Random(2)
+    passages = {(i, j): " ".join("".join(r.choices("abcdefgh", k=7)) for _ in range(20)) for i in range(20) for j in range(i)}
+    texts = [" ".join(passages[max(i, j), min(i, j)] for j in range(20) if j != i) for i in range(20)]  # made up
+    compared = []
+
+    def spy(rows, group, *rest):
+        if group == ["component"]:
+            compared.append(rows.count())
+        return link_rows(rows, group, *rest)
+
+    link_rows = ngram_join.link_rows
+    monkeypatch.setattr(ngram_join, "link_rows", spy)
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " end"])), "doc_id bigint, text string")
+    assert {r["doc_id"]: r["n_links"] for r in join_similar(docs, 3, 90).collect()} == {i: int(i in (0, 20)) for i in range(21)}
+    assert compared == [2]
+
+
 def test_similar_texts_of_odd_tables(spark):
     assert join_similar(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
     rows = spark.createDataFrame([(None, "a b c d e f"), (2, "a b c d e f"), (2, "a b c d e f")], "doc_id bigint, text string")
