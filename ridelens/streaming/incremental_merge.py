@@ -25,7 +25,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.operators.cleaning import CLEAN_COLUMNS, add_features, keep_first, parse_fields, with_clean_ids
+from ridelens.operators.cleaning import CLEAN_COLUMNS, add_features, parse_fields, with_clean_ids
+from ridelens.operators.repeats import keep_first
 from ridelens.sources.tables import RAW_TEXT_COLUMNS
 
 COMMIT_SCHEMA = "arrival_day date, rows_inserted long"

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridelens.operators import cleaning, repeats
 from ridelens.sources.tables import RAW_TEXT_COLUMNS
@@ -27,6 +28,13 @@ def test_equal_keys_are_never_parted(spark, mark_bits):
     assert {0, 1, 3, 4, 5} <= {r.i for r in again}
 
 
+def test_bookings_with_one_line_are_not_shuffled(spark):
+    rows = spark.range(0, 1000, 1, 7).withColumns({"k": F.greatest("id", F.lit(3)), "read_in": F.spark_partition_id()})
+    first = repeats.keep_first(rows, "k", "id").withColumn("now_in", F.spark_partition_id()).collect()
+    assert sorted(r.id for r in first) == [0, *range(4, 1000)]
+    assert all(r.now_in == r.read_in for r in first if r.k > 3)
+
+
 def test_corrections_of_repeated_lines(spark, mark_bits):
     lines = [(1, '"A"', {"fare": "412"}), (2, "B", {"fare": "5"}), (3, "A", {"fare": "412.0"}), (4, "A", {"fare": "500"}),
              (4, "A", {"fare": "500"}), (5, None, {"fare": "1"}), (6, None, {"fare": "2"})]
