@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ridelens.operators import cleaning, repeats
+from ridelens.operators import cleaning, quality, repeats
 from ridelens.sources.tables import RAW_TEXT_COLUMNS
 
 
@@ -40,3 +40,9 @@ def test_corrections_of_repeated_lines(spark, mark_bits):
              (4, "A", {"fare": "500"}), (5, None, {"fare": "1"}), (6, None, {"fare": "2"})]
     found = cleaning.dropped_corrections(raw_lines(spark, lines + [(i, f"C{i}", {}) for i in range(10, 200)])).collect()
     assert [tuple(r) for r in found] == [(4, "fare", "A", "412", "500")]
+
+
+def test_value_errors_count_copies_of_a_line_once(spark, mark_bits):
+    lines = [(1, "A", {"fare": "12,5"}), (1, "A", {"fare": "12,5"}), (2, "B", {"fare": "12,5"})]
+    found = quality.source_value_errors(raw_lines(spark, lines + [(i, f"C{i}", {"fare": "7"}) for i in range(10, 200)])).collect()
+    assert [tuple(r) for r in found] == [("fare", "12,5", "unreadable", None, 2)]
