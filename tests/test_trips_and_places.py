@@ -14,6 +14,7 @@ from ridelens.functions.parsing import parse_date, parse_number, parse_time
 from ridelens.operators import areas, cancel_risk, forecast, metrics, reach, trips, zone_names
 from ridelens.operators.ordering import with_neighbour
 from ridelens.plans import geo_jobs, inputs, insight_jobs, model_jobs
+from ridelens.sources import tables
 from ridelens.sources.tables import RAW_TEXT_COLUMNS, read_clean_bookings, table_versions, write_clean_bookings
 from ridelens.streaming import sessions
 from ridelens.streaming.common import RAW_SCHEMA
@@ -155,6 +156,16 @@ def test_clean_table_is_rewritten_from_the_cache(spark):
     assert all(f.startswith("year=") for f in os.listdir(table_versions(spark, path)[-1]) if "=" in f)
 
 
+def test_bookings_stay_in_their_folders_when_rewritten(spark, monkeypatch):
+    """A stored table is not shuffled to add coordinates; its first version is, to get few files."""
+    written, write = [], tables.write_version
+    monkeypatch.setattr(tables, "write_version", lambda df, *a, **k: (written.append(df), write(df, *a, **k))[1])
+    path = os.path.join(tempfile.mkdtemp(prefix="ridelens-clean-"), "clean")
+    write_clean_bookings(inputs.clean(spark, SMALL), path)
+    geo_jobs.rewrite_with_cached_coords(spark, path, inputs.gazetteer(spark, SMALL))
+    assert ["RebalancePartitions" in df._jdf.queryExecution().optimizedPlan().toString() for df in written] == [True, False]
+
+
 def _line(order, arrived, booking, customer, at, status="Completed"):
     known = {"booking_id": booking, "customer_id": customer, "booking_date": "2024-05-01", "booking_time": at, "status": status}
     return (order, arrived, *[known.get(c) for c in RAW_TEXT_COLUMNS])
