@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ridelens.operators.alerts import ALERT_COLUMNS, fare_fences, fare_outliers
 from ridelens.operators.cleaning import parse_fields, with_clean_ids
+from ridelens.operators.repeats import part_repeats
 from ridelens.streaming.common import read_arrivals, read_batches, run_available
 
 LINE_SCHEMA = ("booking_id string, arrived date, row_order long, booking_date date, vehicle_type string, "
@@ -37,21 +38,21 @@ _DETAILS = ("row_order", "booking_date", "vehicle_type", "pickup_zone", "fare")
 _DAY = ("vehicle_type", "booking_date")
 
 
-def _first_lines(raw: DataFrame, newest) -> DataFrame:
-    """The first line per booking and arrival day; lines of days already worked out count for the newest of those."""
-    lines = parse_fields(with_clean_ids(raw)).withColumn(
-        "arrived", F.greatest(F.to_date("ingest_ts"), F.lit(newest).cast("date")))
-    first = lines.groupBy("booking_id", "arrived").agg(F.min(F.struct(*_DETAILS)).alias("line"))
-    return first.select("booking_id", "arrived", "line.*")
+def _arrived_lines(raw: DataFrame, newest) -> DataFrame:
+    """Cleaned lines with their arrival day; lines of days already worked out count for the newest of those."""
+    return parse_fields(with_clean_ids(raw)).select(
+        "booking_id", F.greatest(F.to_date("ingest_ts"), F.lit(newest).cast("date")).alias("arrived"), *_DETAILS)
 
 
 def counted_lines(lines: DataFrame) -> DataFrame:
     """``lines`` that replace all earlier ones of their booking, with the day ``until`` which they count (NULL: still)."""
-    daily = lines.groupBy("booking_id", "arrived").agg(F.min(F.struct(*_DETAILS)).alias("line"))
+    once, again = part_repeats(lines, ["booking_id"])
+    daily = again.groupBy("booking_id", "arrived").agg(F.min(F.struct(*_DETAILS)).alias("line"))
     by_day = Window.partitionBy("booking_id").orderBy("arrived")
     before = F.min("line.row_order").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     kept = daily.withColumn("before", before).where(F.col("before").isNull() | (F.col("line.row_order") < F.col("before")))
-    return kept.select("booking_id", "arrived", F.lead("arrived").over(by_day).alias("until"), "line.*")
+    replaced = kept.select("booking_id", "arrived", F.lead("arrived").over(by_day).alias("until"), "line.*")
+    return once.select("booking_id", "arrived", F.lit(None).cast("date").alias("until"), *_DETAILS).unionByName(replaced)
 
 
 def _fence_steps(k: float):
@@ -117,7 +118,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, state_dir: str, batch_i
     earlier = before("lines", LINE_SCHEMA)
     newest = earlier.agg(F.max("arrived")).first()[0]
     own = f"{state_dir}/lines/batch_id={batch_id}"
-    _first_lines(batch, newest).write.mode("overwrite").parquet(own)
+    _arrived_lines(batch, newest).write.mode("overwrite").parquet(own)
     new = spark.read.schema(LINE_SCHEMA).parquet(own)
     first_day = new.agg(F.min("arrived")).first()[0]
     if first_day is None:

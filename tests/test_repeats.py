@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelens.operators import cleaning, quality, repeats
 from ridelens.sources.tables import RAW_TEXT_COLUMNS
+from ridelens.streaming import alert_history
 
 
 @pytest.fixture(params=[repeats.MARK_BITS, 64], ids=["many marks", "shared marks"])
@@ -46,3 +47,13 @@ def test_value_errors_count_copies_of_a_line_once(spark, mark_bits):
     lines = [(1, "A", {"fare": "12,5"}), (1, "A", {"fare": "12,5"}), (2, "B", {"fare": "12,5"})]
     found = quality.source_value_errors(raw_lines(spark, lines + [(i, f"C{i}", {"fare": "7"}) for i in range(10, 200)])).collect()
     assert [tuple(r) for r in found] == [("fare", "12,5", "unreadable", None, 2)]
+
+
+def test_lines_that_nothing_replaces_stay_in_their_task(spark):
+    lines = spark.range(0, 100, 1, 5).select(
+        F.greatest("id", F.lit(1)).cast("string").alias("booking_id"), F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("arrived"),
+        F.col("id").alias("row_order"), F.lit(None).cast("date").alias("booking_date"), F.lit("Mini").alias("vehicle_type"),
+        F.spark_partition_id().cast("string").alias("pickup_zone"), F.lit(1.0).alias("fare"))
+    counted = alert_history.counted_lines(lines).withColumn("now_in", F.spark_partition_id().cast("string")).collect()
+    assert sorted(r.row_order for r in counted) == [0, *range(2, 100)] and all(r.until is None for r in counted)
+    assert all(r.now_in == r.pickup_zone for r in counted if r.row_order > 1)
