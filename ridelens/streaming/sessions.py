@@ -1,7 +1,6 @@
 """Bursts of booking attempts per customer, from the stream of arriving lines.
 
-A batch cleans its lines, keeps the first per booking ID and stores them in a log of its
-own, so a replay after a stop overwrites exactly what it wrote before, and no
+A batch cleans its lines and stores them in a log of its own, so a replay after a stop overwrites exactly what it wrote before, and no
 batch reads what earlier ones stored. Which line of a booking came first, and
 which sessions a late line joins, is settled when the log is read.
 """
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.calendar import booking_ts
 from ridelens.functions.outcomes import is_completed
 from ridelens.operators.cleaning import parse_fields, with_clean_ids
+from ridelens.operators.repeats import keep_first
 from ridelens.streaming.common import read_arrivals, read_batches, run_available
 
 LATENESS_SECONDS = 2 * 3600
@@ -26,8 +26,7 @@ _LINE = [c.split()[0] for c in LINE_SCHEMA.split(", ")]
 
 def _first_lines(lines: DataFrame) -> DataFrame:
     """The line of each booking that arrived first."""
-    first = F.min_by(F.struct(*_LINE), F.struct("ingest_ts", "row_order"))
-    return lines.groupBy("booking_id").agg(first.alias("line")).select("line.*")
+    return keep_first(lines.select(*_LINE), "booking_id", ["ingest_ts", "row_order"])
 
 
 def attempt_lines(raw: DataFrame, max_late_seconds: int = LATENESS_SECONDS) -> DataFrame:
@@ -66,7 +65,7 @@ def start_booking_sessions(spark: SparkSession, source: str, log: str, checkpoin
                            files_per_batch: int | None = None, max_late_seconds: int = LATENESS_SECONDS):
     """Add every line available at ``source`` to the log and stop; rerun to resume."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        _first_lines(attempt_lines(batch, max_late_seconds)).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        attempt_lines(batch, max_late_seconds).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
 
     return run_available(read_arrivals(spark, source, files_per_batch).writeStream.foreachBatch(each), checkpoint)
 
