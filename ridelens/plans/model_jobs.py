@@ -56,8 +56,10 @@ def isolation_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return anomaly.flag_anomalies(scores)
 
 
-def _stand_in(spark, base_dir, approx=False):
-    return anomaly.flag_anomalies(anomaly.distance_score(_z(spark, base_dir)), approx=approx)
+def _stand_in(spark, base_dir, *kept, approx=False):
+    """Flagged scores by booking ID, with the ``kept`` columns: scored rows are stored, so they hold no others."""
+    scored = anomaly.distance_score(_z(spark, base_dir)).select("booking_id", *kept, "anomaly_score")
+    return anomaly.flag_anomalies(scored, approx=approx)
 
 
 def flag_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,7 +90,7 @@ def anomalous_bookings(spark: SparkSession, base_dir: str, date_from=None, date_
 
 
 def anomaly_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
-    return anomaly.anomaly_histograms(_stand_in(spark, base_dir))
+    return anomaly.anomaly_histograms(_stand_in(spark, base_dir, "fare", "distance_km"))
 
 
 # Forecasting
