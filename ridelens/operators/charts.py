@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from ridelens.operators import distributions, metrics
 
 REASONS_SHOWN = 8
+# What the charts read of a booking.
+CHART_COLUMNS = ("status", "vehicle_type", "booking_date", "hour_of_day", "fare", "payment_method", "vtat", "driver_rating",
+                 "customer_rating", "customer_reason", "driver_reason")
 
 
 def _long(df: DataFrame, chart: str, item: str, series: str | None = None, measures: list[str] | None = None) -> DataFrame:

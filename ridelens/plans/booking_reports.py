@@ -34,10 +34,11 @@ def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def filtered_chart_tables(spark: SparkSession, base_dir: str, date_from=None, date_to=None,
                           vehicle=None, zone=None) -> DataFrame:
-    """Every chart of the dashboard under its filters. The selection is stored
-    once, so that ten charts do not clean the export ten times."""
+    """Every chart of the dashboard under its filters. What the charts read of the
+    selection is stored once, so that ten charts do not clean the export ten times."""
     path = scratch_path(spark, "chart-selection")
-    metrics.filter_bookings(inputs.clean(spark, base_dir), date_from, date_to, vehicle, zone).write.parquet(path)
+    selected = metrics.filter_bookings(inputs.clean(spark, base_dir), date_from, date_to, vehicle, zone)
+    selected.select(*charts.CHART_COLUMNS).write.parquet(path)
     return charts.chart_tables(spark.read.parquet(path))
 
 

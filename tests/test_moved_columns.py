@@ -27,3 +27,10 @@ def test_scores_are_stored_without_other_columns(spark, folder, monkeypatch):
     monkeypatch.setattr(anomaly, "scratch_path", lambda _, purpose: f"{folder}/{purpose}")
     assert model_jobs.anomalous_bookings(spark, folder).count() == 2
     assert spark.read.parquet(f"{folder}/scores").columns == ["booking_id", "anomaly_score"]
+
+
+def test_charts_store_only_what_they_read(spark, folder, monkeypatch):
+    monkeypatch.setattr(booking_reports, "scratch_path", lambda _, purpose: f"{folder}/{purpose}")
+    rows = booking_reports.filtered_chart_tables(spark, folder, zone="Fort")
+    assert rows.where("chart = 'vehicle_volume'").collect()[0].value == 60
+    assert not {"booking_id", "customer_id", "pickup_zone"} & set(spark.read.parquet(f"{folder}/chart-selection").columns)
