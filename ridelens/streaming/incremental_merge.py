@@ -77,9 +77,10 @@ def merge_batches(spark: SparkSession, raw: DataFrame, table_path: str, log_path
     if stored is not None:
         known = stored.where(F.col("arrival_day") < F.lit(merged[0])).select(F.col("booking_id").alias("_id")).distinct()
         first_lines = first_lines.join(known, first_lines["booking_id"].eqNullSafe(known["_id"]), "left_anti")
-    rows = add_features(parse_fields(first_lines)).select(*CLEAN_COLUMNS, "arrival_day")
-    # Ranges of days and rows: few files per day, and a busy day still spreads over several tasks.
-    (rows.repartitionByRange("arrival_day", "row_order")
+    # Few files per day, and a busy day still spreads over several tasks. Features are derived after the
+    # move, which then carries delivered fields only.
+    moved = parse_fields(first_lines).hint("rebalance", "arrival_day")
+    (add_features(moved).select(*CLEAN_COLUMNS, "arrival_day")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("arrival_day").parquet(table_path))
     written = (spark.read.parquet(table_path).where(F.col("arrival_day").between(F.lit(merged[0]), F.lit(merged[-1])))

@@ -34,3 +34,24 @@ def test_charts_store_only_what_they_read(spark, folder, monkeypatch):
     rows = booking_reports.filtered_chart_tables(spark, folder, zone="Fort")
     assert rows.where("chart = 'vehicle_volume'").collect()[0].value == 60
     assert not {"booking_id", "customer_id", "pickup_zone"} & set(spark.read.parquet(f"{folder}/chart-selection").columns)
+
+
+@pytest.mark.parametrize("job", ["merge", "stage"])
+def test_features_are_derived_after_bookings_have_moved(spark, folder, monkeypatch, job):
+    derive, moved = cleaning.add_features, []
+
+    def seen(df):
+        moved.append("RebalancePartitions" in _plan(df))
+        return derive(df)
+
+    for module in (cleaning, incremental_merge):
+        monkeypatch.setattr(module, "add_features", seen)
+    if job == "merge":
+        incremental_merge.merge_batches(spark, raw_lines(spark, BOOKINGS), f"{folder}/table", f"{folder}/log")
+        stored = incremental_merge.merged_table(spark, f"{folder}/table", f"{folder}/log")
+    else:
+        cleaning_jobs.run_cleaning_stage(spark, folder, f"{folder}/clean")
+        stored = read_clean_bookings(spark, f"{folder}/clean")
+    assert moved[-1]
+    want = cleaning.clean_bookings(raw_lines(spark, BOOKINGS)).select(*cleaning.CLEAN_COLUMNS)
+    assert sorted(map(tuple, stored.select(*cleaning.CLEAN_COLUMNS).collect())) == sorted(map(tuple, want.collect()))
