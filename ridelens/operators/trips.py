@@ -51,8 +51,9 @@ def peak_waiting_customers(clean: DataFrame) -> DataFrame:
     past midnight reach the next days as one sum."""
     seconds = F.round(F.least(F.col("vtat") * 60, F.lit(_LONGEST_WAIT))).cast("bigint")
     start = F.datediff("booking_date", F.lit("1970-01-01").cast("date")).cast("bigint") * _DAY + second_of_day()
-    waits = clean.where("pickup_zone is not null and booking_date is not null and booking_time is not null and vtat > 0").select(
-        "pickup_zone", start.alias("start"), (start + seconds).alias("end")).where(F.col("end") > F.col("start"))
+    # The selection names no moment: Spark would work out each date and time again for it.
+    waits = clean.where("pickup_zone is not null and booking_date is not null and booking_time is not null and vtat > 0").where(seconds > 0).select(
+        "pickup_zone", start.alias("start"), (start + seconds).alias("end"))
     # A wait that ends at midnight ends in the last moment of the day before.
     last_day = F.floor((F.col("end") - 1) / _DAY)
     events = F.array(F.struct(F.floor(F.col("start") / _DAY).alias("day"), F.pmod("start", F.lit(_DAY)).alias("second"),

@@ -36,6 +36,13 @@ def test_charts_store_only_what_they_read(spark, folder, monkeypatch):
     assert not {"booking_id", "customer_id", "pickup_zone"} & set(spark.read.parquet(f"{folder}/chart-selection").columns)
 
 
+def test_waits_are_selected_without_working_out_moments(spark):
+    no_wait = [(i, f"B{i}", BOOKINGS[0][2] | {"vtat": vtat}) for i, vtat in ((90, None), (91, "0.001"), (92, "-3"))]
+    waits = trips.peak_waiting_customers(cleaning.clean_bookings(raw_lines(spark, BOOKINGS + no_wait)))
+    assert not [line for line in _plan(waits).splitlines() if "Filter" in line and "datediff" in line]
+    assert [(r.waits, r.max_waiting) for r in waits.collect()] == [(60, 3)]
+
+
 @pytest.mark.parametrize("job", ["merge", "stage"])
 def test_features_are_derived_after_bookings_have_moved(spark, folder, monkeypatch, job):
     derive, moved = cleaning.add_features, []
