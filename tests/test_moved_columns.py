@@ -3,8 +3,8 @@
 import pytest
 
 from ridelens.operators import anomaly, cleaning, trips
-from ridelens.plans import booking_reports, cleaning_jobs, model_jobs
-from ridelens.sources.tables import read_clean_bookings
+from ridelens.plans import booking_reports, cleaning_jobs, model_jobs, stages
+from ridelens.sources.tables import read_clean_bookings, write_clean_bookings
 from ridelens.streaming import incremental_merge
 from tests.test_repeats import raw_lines
 
@@ -62,3 +62,27 @@ def test_features_are_derived_after_bookings_have_moved(spark, folder, monkeypat
     assert moved[-1]
     want = cleaning.clean_bookings(raw_lines(spark, BOOKINGS)).select(*cleaning.CLEAN_COLUMNS)
     assert sorted(map(tuple, stored.select(*cleaning.CLEAN_COLUMNS).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_bookings_do_not_move_to_their_scores(spark, folder, monkeypatch):
+    unscored = [(90, None, BOOKINGS[0][2] | {"fare": None}), (91, "B91", BOOKINGS[0][2] | {"distance_km": "null"})]
+    raw_lines(spark, BOOKINGS + unscored).write.mode("overwrite").parquet(f"{folder}/ride_bookings.parquet")
+    places = spark.createDataFrame([("Fort", 28.6, 77.2, 1)], "location string, lat double, lon double, cached_seq long")
+    places.write.parquet(f"{folder}/zone_gazetteer.parquet")
+    cleaning_jobs.run_cleaning_stage(spark, folder, f"{folder}/out/{stages.CLEAN_DIR}")
+    written = []
+
+    def seen(bookings, *args, **options):
+        written.append((_plan(bookings), options))
+        return write_clean_bookings(bookings, *args, **options)
+
+    monkeypatch.setattr(stages, "write_clean_bookings", seen)
+    stages.run_modelling_stage(spark, folder, f"{folder}/out")
+    [(plan, options)] = written
+    assert options["in_folders"] and "Join LeftOuter" not in plan
+    stored = stages.stored_bookings(spark, f"{folder}/out")
+    flags = spark.read.parquet(f"{folder}/out/modelling/anomaly_flags")
+    want = anomaly.attach_scores(cleaning.clean_bookings(raw_lines(spark, BOOKINGS + unscored)), flags)
+    columns = [*cleaning.CLEAN_COLUMNS, "anomaly_flag", "anomaly_score"]
+    assert sorted(map(str, stored.select(*columns).collect())) == sorted(map(str, want.select(*columns).collect()))
+    assert stored.where("anomaly_score IS NULL").count() == 2 and stored.where("pickup_lat = 28.6").count() == 62
