@@ -86,3 +86,12 @@ def test_bookings_do_not_move_to_their_scores(spark, folder, monkeypatch):
     columns = [*cleaning.CLEAN_COLUMNS, "anomaly_flag", "anomaly_score"]
     assert sorted(map(str, stored.select(*columns).collect())) == sorted(map(str, want.select(*columns).collect()))
     assert stored.where("anomaly_score IS NULL").count() == 2 and stored.where("pickup_lat = 28.6").count() == 62
+
+
+def test_bookings_are_not_sorted_to_be_written_in_folders(spark, tmp_path, monkeypatch):
+    clean = cleaning.clean_bookings(raw_lines(spark, BOOKINGS))
+    seen = []
+    monkeypatch.setattr("ridelens.sources.tables.write_version",
+                        lambda df, *_, **__: seen.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+    write_clean_bookings(clean, str(tmp_path))
+    assert int(seen[0]) > 12 and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
